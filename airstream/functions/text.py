@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def html_escape(text: Column) -> Column:
     """Escape &, <, >, double and single quote (ampersand first)."""
@@ -27,7 +25,8 @@ def utc_wall_time(seconds: Column) -> Column:
 
     Rendering it never depends on the session time zone.
     """
-    return _EPOCH_NTZ + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
 
 
 def format_utc(seconds: Column, pattern: str) -> Column:

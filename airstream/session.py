@@ -58,3 +58,24 @@ def run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for grouped Pandas functions).
+
+    Zips the installed package once per application and adds it with
+    `addPyFile`, the usual way to distribute job code to executors.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = tempfile.mkdtemp(prefix="airstream-pkg-")
+    archive = shutil.make_archive(os.path.join(base, "airstream"), "zip", os.path.dirname(pkg_dir), "airstream")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
