@@ -70,7 +70,7 @@ def upsert_points_changelog(spark: SparkSession, data_dir: str, cfg: AqiConfig =
     """
     out = out_dir or run_dir(spark, "upsert_points_changelog")
     write_point_changelog(point_changelog(spark, data_dir, cfg), out)
-    store = pt.latest_per_point(spark.read.parquet(out))
+    store = pt.latest_per_point(spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("long")))
     return store.select(*pt.POINT_COLUMNS, F.col("batch_id").alias("last_batch_id"))
 
 
@@ -93,7 +93,8 @@ def breach_buffer_log(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAU
     out = out_dir or run_dir(spark, "breach_buffer_log")
     (breach_log(spark, data_dir, cfg).repartition("batch_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
-    return spark.read.parquet(out).select("batch_id", "location", "minute", "aqi", "level")
+    back = spark.read.parquet(out)
+    return back.select(F.col("batch_id").cast("long").alias("batch_id"), "location", "minute", "aqi", "level")
 
 
 def empty_batch_ticks(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -171,7 +172,9 @@ def digest_outbox(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_C
     rendered = render_digest_message(spark, data_dir, cfg)
     rows = dg.outbox(rendered, common.read_recipients(spark, data_dir))
     write_outbox(rows, out)
-    return spark.read.parquet(out).select("digest_id", "recipient_id", "address", "subject", "body")
+    back = spark.read.parquet(out)
+    return back.select(F.col("digest_id").cast("long").alias("digest_id"), "recipient_id", "address", "subject",
+                       "body")
 
 
 def digest_replay(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.functions.envelope import READING_MEASURES
@@ -44,7 +45,8 @@ def batch_fanout_order(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFA
     """The monitor's per-batch log of its outputs, in the order they ran."""
     out = out_dir or run_dir(spark, "batch_fanout_order")
     aqi_stream_monitor(spark, data_dir, cfg, out, MonitorSettings(cfg=cfg, print_report=False))
-    return spark.read.parquet(os.path.join(out, "fanout")).select("batch_id", "seq", "step", "rows")
+    back = spark.read.parquet(os.path.join(out, "fanout"))
+    return back.select(F.col("batch_id").cast("long").alias("batch_id"), "seq", "step", "rows")
 
 
 def stream_register_forwarder(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,

@@ -77,7 +77,7 @@ def run_changelog(records: DataFrame, out_dir: str, cfg: AqiConfig = DEFAULT_CON
 
 def final_minutes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Last emitted values per (location, minute) across all runs of run_changelog."""
-    log = spark.read.parquet(os.path.join(out_dir, "changelog"))
+    log = spark.read.parquet(os.path.join(out_dir, "changelog")).withColumn("batch_id", F.col("batch_id").cast("long"))
     latest = log.groupBy("location", "minute").agg(F.max_by(F.struct(*[c for c in CHANGELOG_COLUMNS
                                                                          if c not in ("batch_id", "location", "minute")]),
                                                             F.col("batch_id")).alias("v"))
@@ -109,7 +109,7 @@ def run_message_dedupe(messages: DataFrame, out_dir: str, trigger: str = "availa
 
 
 def final_messages(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(os.path.join(out_dir, "changelog"))
+    log = spark.read.parquet(os.path.join(out_dir, "changelog")).withColumn("batch_id", F.col("batch_id").cast("long"))
     latest = log.groupBy("topic", "payload").agg(
         F.max_by(F.struct("first_received_s", "copies"), F.col("batch_id")).alias("v"))
     return latest.select("topic", "payload", "v.first_received_s", "v.copies")

@@ -32,6 +32,14 @@ from airstream.functions.text import format_utc
 from airstream.operators import alerts, digests as dg, points as pt
 from airstream.streaming.jobs import _start, minute_stream, write_batch_partition
 
+BREACH_SCHEMA = T.StructType([
+    T.StructField("location", T.StringType()),
+    T.StructField("minute", T.LongType()),
+    T.StructField("aqi", T.DoubleType()),
+    T.StructField("level", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("attempt_batch_id", T.LongType()),
     T.StructField("digest_id", T.LongType()),
@@ -118,16 +126,30 @@ class Monitor:
         write_batch_partition(changes, self.path("points"), batch_id)
         return batch.count()
 
+
     def breaches(self, batch: DataFrame, batch_id: int) -> int:
-        b = alerts.breaches(batch, self.areas, self.s.cfg)
-        write_batch_partition(b, self.path("breaches"), batch_id)
-        return self.spark.read.parquet(self.path("breaches")).filter(F.col("batch_id") == batch_id).count()
+        b = alerts.breaches(batch, self.areas, self.s.cfg).persist()
+        try:
+            n = b.count()
+            if n:
+                write_batch_partition(b, self.path("breaches"), batch_id)
+            return n
+        finally:
+            b.unpersist()
+
+    def _exists(self, name: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def _table(self, name: str, schema: T.StructType) -> DataFrame:
+        """A table the job writes, or an empty one before its first write."""
+        if self._exists(name):
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.createDataFrame([], schema)
 
     def _ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path("ledger"))
-        except Exception:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self._table("ledger", LEDGER_SCHEMA)
 
     def digest(self, batch_id: int) -> int:
         """Send pending breaches when due. Returns the number of outbox rows written."""
@@ -140,7 +162,7 @@ class Monitor:
         now = self.s.clock(batch_id)
         if done["last_s"] is not None and now - done["last_s"] < cfg.digest_interval_s:
             return 0
-        pending = (self.spark.read.parquet(self.path("breaches"))
+        pending = (self._table("breaches", BREACH_SCHEMA)
                    .filter((F.col("batch_id") > through) & (F.col("batch_id") <= batch_id)))
         n = pending.count()
         if n == 0:
@@ -171,5 +193,5 @@ class Monitor:
 
     def points_store(self) -> DataFrame:
         """The upserted points store: per key, the largest batch, then latest arrival."""
-        log = self.spark.read.parquet(self.path("points"))
+        log = self.spark.read.parquet(self.path("points")).withColumn("batch_id", F.col("batch_id").cast("long"))
         return pt.latest_per_point(log).select(*pt.POINT_COLUMNS)
