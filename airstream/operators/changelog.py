@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.functions.envelope import READING_MEASURES
 from airstream.functions.scoring import bucket_of_timestamp
-from airstream.operators.minutes import arrival_key, means_from_sums, sum_aggs
+from airstream.operators.minutes import grouped_with_arrival, means_from_sums
 
 CHANGELOG_COLUMNS = ["batch_id", "location", "minute", "aqi_avg", *[f"{c}_avg" for c in READING_MEASURES],
                      "sample_count"]
@@ -29,14 +29,13 @@ def with_batch(df: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     return df.withColumn("batch_id", bucket_of_timestamp(F.col("timestamp"), cfg.batch_s))
 
 
-def minute_changelog(scored_batched: DataFrame) -> DataFrame:
+def minute_changelog(scored_batched: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per batch, the running means of each (location, minute) the batch touched.
 
-    Also returns `latest`, the arrival key of the group's last record, for
-    point de-collision.
+    Also returns `latest`, the arrival key of the batch's last record of
+    the group, for groups that can collide on a point tag (NULL otherwise).
     """
-    per_batch = (scored_batched.groupBy("location", "minute", "batch_id")
-                 .agg(*sum_aggs(), F.count(F.lit(1)).alias("n"), F.max(arrival_key()).alias("latest")))
+    per_batch = grouped_with_arrival(scored_batched, ["location", "minute", "batch_id"], cfg)
     w = (Window.partitionBy("location", "minute").orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     additive = [c for c in per_batch.columns if c.endswith("_sum") or c.endswith("_n")] + ["n"]

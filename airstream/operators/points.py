@@ -36,14 +36,13 @@ def point_values(cfg: AqiConfig = DEFAULT_CONFIG) -> list[Column]:
 def to_points(minutes: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG, extra: tuple[str, ...] = ()) -> DataFrame:
     """One point per key from minute rows carrying `latest` (their arrival key).
 
-    Only the NULL/''/unknown groups can collide, so the de-collision runs
-    on the small aggregated rows.
+    Groups mapping to one tag keep the one whose last record arrived last;
+    a single pass over the aggregated rows, keyed by point.
     """
     rows = minutes.select(*point_values(cfg), *extra, "latest")
-    value_cols = ["aqi", *READING_MEASURES, *extra]
-    picked = (rows.groupBy("measurement", "location", "minute")
-              .agg(F.max_by(F.struct(*value_cols), F.col("latest")).alias("v")))
-    return picked.select("measurement", "location", "minute", *[F.col(f"v.{c}").alias(c) for c in value_cols])
+    w = Window.partitionBy("measurement", "location", "minute").orderBy(F.col("latest").desc_nulls_last())
+    return (rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+            .select("measurement", "location", "minute", "aqi", *READING_MEASURES, *extra))
 
 
 def latest_per_point(changelog_points: DataFrame) -> DataFrame:

@@ -35,8 +35,14 @@ def decode_envelopes(records: DataFrame, keep: tuple[str, ...] = ("partition", "
 
 
 def dedupe_offsets(df: DataFrame) -> DataFrame:
-    """One row per (partition, offset) of a single topic; copies are identical."""
-    return df.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset) of a single topic.
+
+    Archive copies are identical rows, so a distinct over the decoded row
+    is the same as a dedupe on (partition, offset); it runs as a hash
+    aggregate with map-side combining, which a keep-first dedupe over
+    string columns cannot.
+    """
+    return df.distinct()
 
 
 def decode_records(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -71,8 +77,7 @@ def quarantine(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame
     rows carry the raw value as text.
     """
     text = F.col("value").cast("string")
-    once = (records.select("topic", "partition", "offset", "value")
-            .dropDuplicates(["topic", "partition", "offset"]))
+    once = records.select("topic", "partition", "offset", "value").distinct()
     base = once.select("topic", "partition", "offset", "value", text.alias("raw"),
                        parse_envelope(text).alias("env"))
     cols = base.select("topic", "partition", "offset", "value", "raw", "env",

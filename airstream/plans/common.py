@@ -25,7 +25,7 @@ def scored(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG)
 
 def minutes(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
             with_arrival: bool = False) -> DataFrame:
-    return minute_averages(scored(spark, data_dir, cfg), with_arrival=with_arrival)
+    return minute_averages(scored(spark, data_dir, cfg), with_arrival=with_arrival, cfg=cfg)
 
 
 def areas(spark: SparkSession, data_dir: str) -> DataFrame:

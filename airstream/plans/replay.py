@@ -30,7 +30,7 @@ def scored_batches(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_
 
 def changelog_rows(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Changelog with the arrival key of each group (`latest`)."""
-    return cl.minute_changelog(scored_batches(spark, data_dir, cfg))
+    return cl.minute_changelog(scored_batches(spark, data_dir, cfg), cfg)
 
 
 def minute_update_changelog(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
