@@ -19,7 +19,7 @@ from airstream.functions.text import format_utc
 from airstream.operators import alerts, changelog as cl, digests as dg, points as pt
 from airstream.operators.minutes import MINUTE_COLUMNS, minute_averages
 from airstream.plans import common
-from airstream.session import run_dir
+from airstream.session import run_dir, shared_dir
 
 WATERMARK_DELAY_S = 600
 
@@ -109,8 +109,19 @@ def empty_batch_ticks(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAU
     return out.withColumn("skipped", F.col("updated_rows") == 0)
 
 
+def materialized_changelog(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The changelog written once to the shared checkpoint folder.
+
+    The digest jobs read it several times (ticks, breaches, coverage), so
+    the archive is scanned and parsed once; the changelog holds one row
+    per touched (batch, location, minute), far fewer than the records.
+    """
+    shared_dir(spark)
+    return changelog_rows(spark, data_dir, cfg).checkpoint(eager=True)
+
+
 def _attempts(spark: SparkSession, data_dir: str, cfg: AqiConfig, fail_mod: int | None):
-    log = changelog_rows(spark, data_dir, cfg)
+    log = materialized_changelog(spark, data_dir, cfg)
     breaches = alerts.breaches(log, common.areas(spark, data_dir), cfg, keys=("batch_id", "location", "minute"))
     return dg.attempts(dg.ticks(log, breaches, cfg), cfg, fail_mod), breaches
 
