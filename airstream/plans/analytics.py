@@ -156,11 +156,14 @@ def breach_sessions_stream(spark: SparkSession, data_dir: str, cfg: AqiConfig =
 
     Uses Spark's session windows, which merge sessions inside each task
     before the shuffle, so a hot location sends partial sessions, not rows.
+    Spark also merges sessions that only touch, so the window gap is one
+    microsecond short of `gap_s`: whole-second readings then join a session
+    only when they come strictly less than `gap_s` after the previous one.
     """
     s = alerts.allowlisted(common.scored(spark, data_dir, cfg).filter(is_breach(F.col("aqi"), cfg)),
                            common.areas(spark, data_dir))
     g = (s.withColumn("ts", F.timestamp_seconds(F.col("epoch_s")))
-         .groupBy("location", F.session_window("ts", f"{gap_s} seconds").alias("sw"))
+         .groupBy("location", F.session_window("ts", f"{gap_s * 1_000_000 - 1} microseconds").alias("sw"))
          .agg(F.count(F.lit(1)).alias("readings"), F.max("aqi").alias("max_aqi"),
               F.max(F.col("aqi") > F.lit(cfg.danger)).alias("danger"),
               F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")))
