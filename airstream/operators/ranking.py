@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstream.session import shared_dir
+
 _LOCAL_BITS = 33
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """`df` with a 1-based dense position column following `order` (must be a total order)."""
+    shared_dir(df.sparkSession)
     ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_id"), _LOCAL_BITS)
     sizes = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
