@@ -21,16 +21,6 @@ def floor_to(value: Column, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
-def floor_div(value: Column, step: int) -> Column:
-    """Integer floor division by a positive `step`."""
-    return (value - F.pmod(value, F.lit(step))).cast("long") / F.lit(step)
-
-
-def epoch_second(ts: Column) -> Column:
-    """Whole epoch seconds of a timestamp, floored."""
-    return floor_to(F.unix_micros(ts), 1_000_000) / F.lit(1_000_000)
-
-
 def bucket_of_timestamp(ts: Column, width_s: int) -> Column:
     """Index b of the bucket [width*b, width*b + width) holding a timestamp."""
     micros = F.unix_micros(ts)

@@ -17,7 +17,6 @@ AVG_COLUMNS = ["aqi_avg"] + [f"{c}_avg" for c in READING_MEASURES]
 MINUTE_COLUMNS = ["location", "minute", *AVG_COLUMNS, "sample_count"]
 
 
-ARRIVAL_TYPE = "struct<ts: bigint, q: bigint>"
 # Partition and offset of a record packed into one long: partition * 2^40 + offset
 # (offsets stay below 2^40 per partition), so (ts, q) orders records by arrival.
 OFFSET_BITS = 40

@@ -45,15 +45,28 @@ def scan_records(records: DataFrame, out_dir: str, trigger: str = "availableNow"
     _start(w, trigger)
 
 
-def minute_stream(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
+def minute_stream(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG,
+                  watermark_delay: str | None = None) -> DataFrame:
     """The streaming one-minute aggregate: running means per (location, minute).
 
-    No watermark by default, so a reading of any lateness revises its
-    minute; `latest` keeps each group's last arrival for point de-collision.
+    Without `watermark_delay` (the default) a reading of any lateness
+    revises its minute and the state keeps every minute. With a delay such
+    as "10 minutes", minutes are event-time windows behind a watermark:
+    readings older than the watermark are dropped and the state of closed
+    minutes is evicted, so state stays bounded. `latest` keeps each
+    group's last arrival for point de-collision.
     """
     scored = rd.score(rd.decode_envelopes(records), cfg)
-    return scored.groupBy("location", "minute").agg(
-        *mean_aggs(), F.count(F.lit(1)).alias("sample_count"), F.max(arrival_key()).alias("latest"))
+    aggs = [*mean_aggs(), F.count(F.lit(1)).alias("sample_count"), F.max(arrival_key()).alias("latest")]
+    if watermark_delay is None:
+        return scored.groupBy("location", "minute").agg(*aggs)
+    # Archive copies share their event time, so they are dropped behind the same watermark.
+    timed = (scored.withColumn("event_ts", F.timestamp_seconds(F.col("epoch_s")))
+             .withWatermark("event_ts", watermark_delay)
+             .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    g = timed.groupBy("location", F.window("event_ts", f"{cfg.minute_s} seconds").alias("w")).agg(*aggs)
+    return g.select("location", F.unix_seconds(F.col("w.start")).alias("minute"),
+                    *[c for c in g.columns if c not in ("location", "w")])
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -63,14 +76,14 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_changelog(records: DataFrame, out_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
-                  trigger: str = "availableNow") -> None:
+                  trigger: str = "availableNow", watermark_delay: str | None = None) -> None:
     """Run the minute aggregate in update mode, logging each batch's updated rows."""
     path = os.path.join(out_dir, "changelog")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, path, batch_id)
 
-    w = (minute_stream(records, cfg).writeStream.outputMode("update").foreachBatch(handle)
+    w = (minute_stream(records, cfg, watermark_delay).writeStream.outputMode("update").foreachBatch(handle)
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     _start(w, trigger)
 

@@ -27,9 +27,18 @@ def kafka_records(spark: SparkSession, servers: str, cfg: AqiConfig = DEFAULT_CO
 
 
 def landed_records(spark: SparkSession, landing_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
-                   glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archived bus records of the readings topic as a stream, each offset once."""
+                   glob: str | None = None, max_files_per_trigger: int | None = None,
+                   dedupe: bool = True) -> DataFrame:
+    """Archived bus records of the readings topic as a stream.
+
+    With `dedupe`, each offset is kept once, with state bounded by a
+    watermark on the bus timestamp. A query may define only one watermark,
+    so a job that aggregates behind an event-time watermark reads with
+    `dedupe=False` and removes copies after its own watermark instead.
+    """
     recs = stream_table(spark, landing_dir, "bus_records", max_files_per_trigger, glob)
     recs = recs.filter(F.col("topic") == F.lit(cfg.readings_topic))
+    if not dedupe:
+        return recs
     return (recs.withWatermark("timestamp", DEDUPE_DELAY)
             .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))

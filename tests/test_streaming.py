@@ -88,3 +88,19 @@ def test_line_protocol_escapes_tags_and_skips_nonfinite(spark):
     line = pt.line_protocol(df).collect()[0].line
     assert line == ("aqi_by_location,location=a\\ b\\,c\\=d Humidity=6.0,NO2=3.0,PM10=2.0,PM2.5=1.0,"
                     "Temperature=5.0,AQI=101.5 60")
+
+
+def test_watermark_drops_very_late_readings(spark, out_dir):
+    # Made-up readings: two minutes two hours after T0, then one for T0 arriving later.
+    first = records(spark, [envelope("Quan1", T0 + 7200, 70, 70, 70)], bus_seconds=[BASE + 7200])
+    second = records(spark, [envelope("Quan1", T0 + 7230, 100, 100, 100)],
+                     bus_seconds=[BASE + 7260]).withColumn("offset", F.col("offset") + 1)
+    late = records(spark, [envelope("Quan1", T0 + 20, 208, 208, 208)],
+                   bus_seconds=[BASE + 7320]).withColumn("offset", F.col("offset") + 2)
+    landing = os.path.join(out_dir, "landing")
+    _land([first, second, late], landing)
+    src = landed_records(spark, landing, glob="part-*.parquet", max_files_per_trigger=1, dedupe=False)
+    jobs.run_changelog(src, out_dir, watermark_delay="10 minutes")
+    got = {(r.location, r.minute): (round(r.aqi_avg, 9), r.sample_count)
+           for r in jobs.final_minutes(spark, out_dir).collect()}
+    assert got == {("Quan1", T0 + 7200): (85.0, 2)}
