@@ -54,5 +54,6 @@ def envelope_columns(env: Column) -> list[Column]:
 
 
 def is_json_object(json_text: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(json_text).isNotNull(), F.lit(False))
+    """True when the text is a JSON object, read with the same parser as the
+    envelope (bare NaN and infinities allowed)."""
+    return F.coalesce(F.from_json(json_text, "MAP<STRING, STRING>").isNotNull(), F.lit(False))

@@ -73,15 +73,14 @@ def quarantine(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame
     """Every record once, with the first reason it is rejected (NULL when kept).
 
     Reasons in order: other_topic, tombstone, bad_json, bad_fields,
-    no_pollutant, no_time. Kept rows carry location and epoch_s; rejected
-    rows carry the raw value as text.
+    no_pollutant, no_time. Kept rows carry the decoded columns; rejected
+    rows carry the raw value as text. Copies are removed from these output
+    rows, so the shuffle carries raw text only for rejected records.
     """
     text = F.col("value").cast("string")
-    once = records.select("topic", "partition", "offset", "value").distinct()
-    base = once.select("topic", "partition", "offset", "value", text.alias("raw"),
-                       parse_envelope(text).alias("env"))
-    cols = base.select("topic", "partition", "offset", "value", "raw", "env",
-                       *envelope_columns(F.col("env")))
+    base = records.select("topic", "partition", "offset", "value", text.alias("raw"),
+                          parse_envelope(text).alias("env"))
+    cols = base.select("topic", "partition", "offset", "value", "raw", "env", *envelope_columns(F.col("env")))
     reason = (F.when(F.col("topic") != F.lit(cfg.readings_topic), F.lit("other_topic"))
               .when(F.col("value").isNull(), F.lit("tombstone"))
               .when(~is_json_object(F.col("raw")), F.lit("bad_json"))
@@ -90,11 +89,13 @@ def quarantine(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame
               .when(F.col("pm2_5").isNull() | F.col("pm10").isNull() | F.col("no2").isNull(),
                     F.lit("no_pollutant"))
               .when(F.col("epoch_s").isNull(), F.lit("no_time")))
-    kept = reason.isNull()
-    return cols.select(
-        "topic", "partition", "offset", reason.alias("reason"),
+    with_reason = cols.withColumn("reason", reason)
+    kept = F.col("reason").isNull()
+    out = with_reason.select(
+        "topic", "partition", "offset", "reason",
         F.when(kept, F.col("location")).alias("location"),
         F.when(kept, F.col("epoch_s")).alias("epoch_s"),
         F.when(~kept, F.col("raw")).alias("raw"),
         *[F.when(kept, F.col(c)).alias(c) for c in ["device_id", *READING_MEASURES]],
     )
+    return out.distinct()

@@ -131,3 +131,33 @@ SELECT batch_id, location, minute, a_s / nullif(a_n, 0) AS aqi_avg, p25_s / null
        t_s / nullif(t_n, 0) AS temperature_avg, h_s / nullif(h_n, 0) AS humidity_avg, cnt AS sample_count
 FROM r
 """
+
+READINGS_QUARANTINE_SQL = """
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", value, decode(value) AS j FROM bus_records),
+obj AS (SELECT *, CASE WHEN json_valid(j) AND json_type(j) = 'OBJECT' THEN j END AS o FROM rec),
+chk AS (
+  SELECT *,
+    json_type(o, '$.fields') = 'OBJECT' AND NOT list_bool_or(list_transform(json_keys(o, '$.fields'),
+        lambda k: coalesce(json_type(json_extract(o, '$.fields'), '$."' || k || '"'), 'NULL')
+                  NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'))) AS fields_ok
+  FROM obj
+),
+r AS (
+  SELECT *,
+    CASE WHEN topic <> 'airquality_raw' THEN 'other_topic'
+         WHEN value IS NULL THEN 'tombstone'
+         WHEN o IS NULL THEN 'bad_json'
+         WHEN NOT coalesce(fields_ok, false) AND coalesce(json_type(o, '$.fields'), 'NULL') <> 'NULL' THEN 'bad_fields'
+         WHEN NOT coalesce(fields_ok, false) OR json_extract_string(o, '$.fields."PM2.5"') IS NULL
+              OR json_extract_string(o, '$.fields."PM10"') IS NULL
+              OR json_extract_string(o, '$.fields."NO2"') IS NULL THEN 'no_pollutant'
+         WHEN coalesce(json_type(o, '$.timestamp'), 'NULL') NOT IN ('BIGINT', 'UBIGINT') THEN 'no_time'
+    END AS reason
+  FROM chk
+)
+SELECT topic, "partition", "offset", reason,
+       CASE WHEN reason IS NULL THEN json_extract_string(o, '$.tags.location') END AS location,
+       CASE WHEN reason IS NULL THEN CAST(json_extract_string(o, '$.timestamp') AS BIGINT) END AS epoch_s,
+       CASE WHEN reason IS NOT NULL THEN j END AS raw
+FROM r
+"""

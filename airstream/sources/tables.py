@@ -44,9 +44,20 @@ STREAM_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed table."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
+    """Batch read of one landed table.
+
+    With `balance`, a scan that yields fewer input splits than the cluster
+    has cores (a small table landed as one file or row group) is spread
+    round-robin over the cores, so parsing runs in parallel. Large tables
+    already have far more splits than cores and are read as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if balance:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str,

@@ -51,3 +51,10 @@ def test_odd_tables_match_reference_sql(spark, data_root):
                      (bus.minute_averages, bus_sql.MINUTE_AVERAGES_SQL),
                      (bus.minute_points, bus_sql.MINUTE_POINTS_SQL)]:
         same_rows(job(spark, odd).collect(), con.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_matches_reference_sql(spark, data_root, scale, out_dir):
+    data = os.path.join(data_root, scale)
+    got = bus.readings_quarantine(spark, data, out_dir=os.path.join(out_dir, "q")).collect()
+    same_rows(got, duck(data).execute(bus_sql.READINGS_QUARANTINE_SQL).fetchall())
