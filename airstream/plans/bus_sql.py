@@ -161,3 +161,36 @@ SELECT topic, "partition", "offset", reason,
        CASE WHEN reason IS NOT NULL THEN j END AS raw
 FROM r
 """
+
+DASHBOARD_FIVE_MINUTE_POINTS_SQL = f"""
+SELECT location, minute - ((minute % 300) + 300) % 300 AS bucket, avg(aqi) AS aqi, avg(pm2_5) AS pm2_5,
+       count(*) AS points
+FROM ({MINUTE_POINTS_SQL}) GROUP BY ALL
+"""
+
+NONFINITE_READINGS_SQL = f"""
+SELECT "partition", "offset", location, epoch_s,
+       concat_ws(',', CASE WHEN NOT isfinite(pm2_5) THEN 'pm2_5' END, CASE WHEN NOT isfinite(pm10) THEN 'pm10' END,
+                 CASE WHEN NOT isfinite(co2) THEN 'co2' END, CASE WHEN NOT isfinite(no2) THEN 'no2' END,
+                 CASE WHEN NOT isfinite(temperature) THEN 'temperature' END,
+                 CASE WHEN NOT isfinite(humidity) THEN 'humidity' END) AS bad
+FROM ({DECODED_READINGS_SQL})
+WHERE NOT isfinite(pm2_5) OR NOT isfinite(pm10) OR NOT isfinite(co2) OR NOT isfinite(no2)
+   OR NOT isfinite(temperature) OR NOT isfinite(humidity)
+"""
+
+PARTITION_ARRIVAL_SUMMARY_SQL = """
+WITH o AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM bus_records GROUP BY ALL),
+p AS (SELECT *, lag(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min(ts) AS first_arrival, max(ts) AS last_arrival, count(*) FILTER (WHERE ts < prev) AS out_of_order
+FROM p GROUP BY ALL
+"""
+
+SITE_NAME_DRIFT_SQL = f"""
+WITH rep AS (SELECT DISTINCT location FROM ({DECODED_READINGS_SQL}) WHERE location IS NOT NULL),
+s AS (SELECT unit_id, location FROM sensor_sites WHERE location NOT IN (SELECT location FROM rep))
+SELECT s.unit_id, s.location AS site_location, rep.location AS reporting_location
+FROM s JOIN rep ON lower(regexp_replace(s.location, '^\\s+|\\s+$', '', 'g'))
+                 = lower(regexp_replace(rep.location, '^\\s+|\\s+$', '', 'g'))
+"""

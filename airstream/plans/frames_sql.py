@@ -139,3 +139,28 @@ SELECT reason, count(*) AS messages FROM r GROUP BY reason
 MESSAGES_BY_LOCATION_SQL = f"""
 SELECT split_part(topic, '/', -1) AS topic_location, topic, payload, received_s FROM ({FILTER_SENSOR_TOPICS_SQL})
 """
+
+FRAMES_TO_MINUTES_SQL = f"""
+WITH m AS (
+  SELECT received_s, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS payload
+  FROM ({FILTER_SENSOR_TOPICS_SQL})
+), bridged AS (
+  SELECT CASE WHEN json_type(payload, '$.location') = 'VARCHAR' THEN json_extract_string(payload, '$.location') END
+           AS location,
+""" + ",\n".join("    " + _MEMBER_NUM.format(k=k) + f" AS {c}" for k, c in [
+    ("PM2.5", "pm2_5"), ("PM10", "pm10"), ("NO2", "no2"), ("CO2", "co2"), ("Temperature", "temperature"),
+    ("Humidity", "humidity")]) + f""",
+    received_s AS epoch_s
+  FROM m WHERE payload IS NOT NULL
+), both_feeds AS (
+  SELECT * FROM bridged
+  UNION ALL
+  SELECT location, pm2_5, pm10, no2, co2, temperature, humidity, epoch_s FROM ({FRAMES_TO_READINGS_SQL})
+), s AS (
+  SELECT *, (pm2_5 * 0.4e0 + pm10 * 0.4e0) + no2 * 0.2e0 AS aqi, epoch_s - ((epoch_s % 60) + 60) % 60 AS minute
+  FROM both_feeds WHERE pm2_5 IS NOT NULL AND pm10 IS NOT NULL AND no2 IS NOT NULL AND epoch_s IS NOT NULL
+)
+SELECT location, minute, avg(aqi) AS aqi_avg, avg(pm2_5) AS pm2_5_avg, avg(pm10) AS pm10_avg, avg(no2) AS no2_avg,
+       avg(co2) AS co2_avg, avg(temperature) AS temperature_avg, avg(humidity) AS humidity_avg, count(*) AS sample_count
+FROM s GROUP BY location, minute
+"""
