@@ -194,3 +194,11 @@ SELECT s.unit_id, s.location AS site_location, rep.location AS reporting_locatio
 FROM s JOIN rep ON lower(regexp_replace(s.location, '^\\s+|\\s+$', '', 'g'))
                  = lower(regexp_replace(rep.location, '^\\s+|\\s+$', '', 'g'))
 """
+
+COMPACT_POINTS_STORE_SQL = f"""
+SELECT *, strftime(to_timestamp(minute), '%Y-%m-%d') AS day FROM ({MINUTE_POINTS_SQL})
+"""
+
+SCAN_RECORDS_STREAM_SQL = """
+SELECT DISTINCT "partition", "offset", "timestamp", decode(value) AS json FROM bus_records WHERE topic = 'airquality_raw'
+"""

@@ -164,3 +164,7 @@ SELECT location, minute, avg(aqi) AS aqi_avg, avg(pm2_5) AS pm2_5_avg, avg(pm10)
        avg(co2) AS co2_avg, avg(temperature) AS temperature_avg, avg(humidity) AS humidity_avg, count(*) AS sample_count
 FROM s GROUP BY location, minute
 """
+
+STREAM_DEDUPE_MESSAGES_SQL = """
+SELECT topic, payload, min(received_s) AS first_received_s, count(*) AS copies FROM sensor_messages GROUP BY ALL
+"""

@@ -130,3 +130,23 @@ SELECT digest_id, count(*) AS location_count, count(*) FILTER (WHERE level = 'da
        count(*) FILTER (WHERE level = 'warning') AS warning_count
 FROM ({LATEST_BREACH_PER_LOCATION_SQL}) GROUP BY digest_id
 """
+
+DIGEST_ENTRIES_SQL = f"""
+WITH s AS ({DIGEST_THROTTLE_SCHEDULE_SQL}),
+spans AS (SELECT digest_id, batch_id AS hi, coalesce(lag(batch_id) OVER (ORDER BY digest_id), -1) AS lo FROM s),
+cov AS (SELECT spans.digest_id, br.* FROM ({BREACH_BUFFER_LOG_SQL}) br
+        JOIN spans ON br.batch_id > spans.lo AND br.batch_id <= spans.hi),
+firsts AS (SELECT digest_id, location, min(batch_id) AS first_batch FROM cov GROUP BY ALL),
+latest AS (SELECT * FROM cov QUALIFY row_number() OVER (PARTITION BY digest_id, location
+                                                        ORDER BY batch_id DESC, minute DESC) = 1)
+SELECT l.digest_id,
+       CAST(row_number() OVER (PARTITION BY l.digest_id ORDER BY f.first_batch, l.location) AS INT) AS position,
+       l.location, l.aqi, l.level,
+       '<tr style="background:' || CASE WHEN l.level = 'danger' THEN '#ff6666' ELSE '#ffcc80' END
+         || ';"><td style="padding:8px">'
+         || replace(replace(replace(replace(replace(l.location, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+                            '"', '&quot;'), '''''', '&#x27;')
+         || '</td><td style="padding:8px">' || printf('%.1f', l.aqi) || '</td><td style="padding:8px">'
+         || l.level || '</td></tr>' AS row_html
+FROM latest l JOIN firsts f ON l.digest_id = f.digest_id AND l.location = f.location
+"""
