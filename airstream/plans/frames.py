@@ -35,7 +35,7 @@ def device_topic_names(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFA
 def write_by_location(df: DataFrame, path: str, column: str = "location") -> None:
     """Write one folder per location; the partition key is a copy, so the text
     (empty, blanks, case) survives the round trip in the data column."""
-    df.withColumn("_part", F.col(column)).write.mode("overwrite").partitionBy("_part").parquet(path)
+    df.withColumn("_part", F.col(column)).write.partitionBy("_part").parquet(path)
 
 
 def read_by_location(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +58,7 @@ def register_forwarder(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFA
     msgs = fr.forward_frames(common.frames(spark, data_dir), common.sites(spark, data_dir), cfg)
     write_by_location(msgs, os.path.join(out, "messages"))
     rejected = frame_reasons(spark, data_dir).filter(F.col("reason") != F.lit("ok"))
-    rejected.drop("site_location").write.mode("overwrite").partitionBy("reason").parquet(os.path.join(out, "rejected"))
+    rejected.drop("site_location").write.partitionBy("reason").parquet(os.path.join(out, "rejected"))
     back = read_by_location(spark, os.path.join(out, "messages"))
     return back.select("unit_id", "polled_s", "topic", "payload", "device_id", "location", "epoch_s",
                        *READING_MEASURES)
@@ -69,7 +69,7 @@ def frame_reject_summary(spark: SparkSession, data_dir: str, cfg: AqiConfig = DE
     """Frames and units per first rejection reason; rejected frames are written out."""
     out = out_dir or run_dir(spark, "frame_reject_summary")
     reasons = frame_reasons(spark, data_dir).drop("site_location")
-    reasons.filter(F.col("reason") != F.lit("ok")).write.mode("overwrite").partitionBy("reason").parquet(out)
+    reasons.filter(F.col("reason") != F.lit("ok")).write.partitionBy("reason").parquet(out)
     return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("frames"),
                                          F.count_distinct("unit_id").alias("units"))
 

@@ -200,7 +200,7 @@ def digest_replay(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_C
     ledger = send_rows.join(dg.counts(latest, cfg), "digest_id").join(ordered, "digest_id")
     ledger = ledger.select("digest_id", "sent_s", F.col("batch_id").alias("through_batch_id"),
                            "location_count", "danger_count", "warning_count", "entries")
-    ledger.write.mode("overwrite").parquet(os.path.join(out, "ledger"))
+    ledger.write.parquet(os.path.join(out, "ledger"))
     back = spark.read.parquet(os.path.join(out, "ledger"))
     return back.select("digest_id", "sent_s", "location_count", "danger_count", "warning_count", "entries")
 
