@@ -69,6 +69,7 @@ class MonitorSettings:
     report_rows: int = 20
     print_report: bool = True
     trigger: str = "availableNow"
+    watermark_delay: str | None = None
     log: Callable[[str], None] = field(default=print)
 
 
@@ -186,10 +187,12 @@ class Monitor:
          .parquet(self.path("ledger")))
         return outbox.count() if ok else 0
 
-    def run(self, records: DataFrame) -> None:
-        w = (minute_stream(records, self.s.cfg).writeStream.outputMode("update").foreachBatch(self.process)
+    def run(self, records: DataFrame):
+        """Start the job; with `availableNow` it returns after the backlog is processed."""
+        stream = minute_stream(records, self.s.cfg, self.s.watermark_delay)
+        w = (stream.writeStream.outputMode("update").foreachBatch(self.process)
              .option("checkpointLocation", self.path("_checkpoint")))
-        _start(w, self.s.trigger)
+        return _start(w, self.s.trigger)
 
     def points_store(self) -> DataFrame:
         """The upserted points store: per key, the largest batch, then latest arrival."""
