@@ -104,3 +104,35 @@ def test_watermark_drops_very_late_readings(spark, out_dir):
     got = {(r.location, r.minute): (round(r.aqi_avg, 9), r.sample_count)
            for r in jobs.final_minutes(spark, out_dir).collect()}
     assert got == {("Quan1", T0 + 7200): (85.0, 2)}
+
+
+def test_monitor_retries_a_failed_delivery_with_the_buffer(spark, out_dir):
+    batches = _batches(spark)
+    landing = os.path.join(out_dir, "landing")
+    _land(batches, landing)
+    calls = []
+
+    def deliver(outbox, path):
+        calls.append(outbox.count())
+        if len(calls) == 1:
+            raise RuntimeError("mail relay unavailable (made up for the test)")
+        outbox.write.mode("append").parquet(path)
+        return True
+
+    recipients = spark.createDataFrame([(1, "ops@example.invalid")], "recipient_id BIGINT, address STRING")
+    mon = Monitor(spark, os.path.join(out_dir, "job"), areas(spark, ["Quan1", "Quan3", "Quan4"]), recipients,
+                  MonitorSettings(clock=lambda b: T0 + 1000 * b, deliver=deliver, print_report=False))
+    mon.run(landed_records(spark, landing, glob="part-*.parquet", max_files_per_trigger=1))
+    ledger = sorted(spark.read.parquet(os.path.join(out_dir, "job", "ledger")).collect(),
+                    key=lambda r: r.attempt_batch_id)
+    got = [(r.delivered, r.digest_id, r.breaches) for r in ledger]
+    # Batch 1 fails; batch 2 retries with everything pending: Quan1's second minute (160) from batch 1,
+    # and from batch 2 Quan1's first minute (running mean 195) and Quan4 (151).
+    assert got == [(False, None, 1), (True, 1, 3)]
+
+
+def test_command_line_runs_a_job(spark, data_root, capsys):
+    from airstream.__main__ import main
+
+    main(["job", "device_topic_names", "--data-dir", os.path.join(data_root, "sf0.001"), "--show", "2"])
+    assert "airquality/sensor/" in capsys.readouterr().out
