@@ -45,12 +45,21 @@ def dedupe_offsets(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def decode_records(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
+NARROW_DROP = ("device_id", "timestamp")
+
+
+def decode_records(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG, narrow: bool = False) -> DataFrame:
     """Readings of the readings topic, each archived record once.
 
-    Keeps the bus `timestamp` so later steps can tell arrival order.
+    Keeps the bus `timestamp` so later steps can tell arrival order. With
+    `narrow`, the device name and bus timestamp are dropped before the
+    deduplication shuffle, for jobs that use neither (copies stay
+    identical on the remaining columns, which include partition and offset).
     """
-    return dedupe_offsets(decode_envelopes(readings_topic(records, cfg)))
+    decoded = decode_envelopes(readings_topic(records, cfg))
+    if narrow:
+        decoded = decoded.drop(*NARROW_DROP)
+    return dedupe_offsets(decoded)
 
 
 def complete(readings: DataFrame) -> Column:

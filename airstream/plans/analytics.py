@@ -21,7 +21,7 @@ def _minute_sums(scored: DataFrame) -> DataFrame:
 
 def hourly_location_aqi(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hourly means per location weighted by readings, with the worst minute mean."""
-    m = _minute_sums(common.scored(spark, data_dir, cfg))
+    m = _minute_sums(common.scored(spark, data_dir, cfg, narrow=True))
     return (m.groupBy("location", floor_to(F.col("minute"), 3600).alias("hour"))
             .agg((F.sum("aqi_sum") / F.sum("n")).alias("aqi_avg"),
                  F.max(F.when(~F.isnan(F.col("aqi_avg")), F.col("aqi_avg"))).alias("max_minute_aqi"),
@@ -30,7 +30,8 @@ def hourly_location_aqi(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEF
 
 def daily_worst_locations(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per UTC day, the ten locations with the highest mean index (NaN readings skipped)."""
-    s = common.scored(spark, data_dir, cfg).filter(F.col("location").isNotNull() & ~F.isnan(F.col("aqi")))
+    s = common.scored(spark, data_dir, cfg, narrow=True).filter(
+        F.col("location").isNotNull() & ~F.isnan(F.col("aqi")))
     per = s.groupBy(utc_day(F.col("epoch_s")).alias("day"), "location").agg(
         F.avg("aqi").alias("aqi_avg"), F.count(F.lit(1)).alias("samples"))
     w = Window.partitionBy("day").orderBy(F.col("aqi_avg").desc(), F.col("location").asc())
@@ -52,7 +53,7 @@ def rolling_hour_aqi(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAUL
     Runs over per-minute sums, so a location's window partition holds one
     row per minute, not its readings.
     """
-    m = _minute_sums(common.scored(spark, data_dir, cfg))
+    m = _minute_sums(common.scored(spark, data_dir, cfg, narrow=True))
     w = Window.partitionBy("location").orderBy("minute").rangeBetween(-3540, 0)
     return m.select("location", "minute", (F.sum("aqi_sum").over(w) / F.sum("n").over(w)).alias("rolling_aqi"),
                     F.sum("n").over(w).alias("rolling_samples"))
@@ -76,7 +77,7 @@ def sample_count_histogram(spark: SparkSession, data_dir: str, cfg: AqiConfig =
 
 def pollutant_correlation(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Pearson correlation of PM2.5 with NO2 and with PM10 per location (finite values, n >= 3)."""
-    s = common.scored(spark, data_dir, cfg).filter(
+    s = common.scored(spark, data_dir, cfg, narrow=True).filter(
         F.col("location").isNotNull() & is_finite(F.col("pm2_5")) & is_finite(F.col("pm10"))
         & is_finite(F.col("no2")))
     g = s.groupBy("location").agg(
@@ -90,7 +91,7 @@ def pollutant_correlation(spark: SparkSession, data_dir: str, cfg: AqiConfig = D
 
 def location_rollup_sets(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Mean, max and readings by (location, hour), location, hour and overall in one aggregate."""
-    s = (common.scored(spark, data_dir, cfg).filter(~F.isnan(F.col("aqi")))
+    s = (common.scored(spark, data_dir, cfg, narrow=True).filter(~F.isnan(F.col("aqi")))
          .withColumn("hour", floor_to(F.col("epoch_s"), 3600)))
     g = s.cube("location", "hour").agg(
         F.grouping_id().alias("gid"), F.avg("aqi").alias("aqi_avg"), F.max("aqi").alias("max_aqi"),
@@ -102,7 +103,7 @@ def location_rollup_sets(spark: SparkSession, data_dir: str, cfg: AqiConfig = DE
 
 def approx_aqi_percentiles(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate median, p90 and p99 of the index per location and hour (mergeable sketches)."""
-    s = common.scored(spark, data_dir, cfg).filter(~F.isnan(F.col("aqi")))
+    s = common.scored(spark, data_dir, cfg, narrow=True).filter(~F.isnan(F.col("aqi")))
     g = s.groupBy("location", floor_to(F.col("epoch_s"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.percentile_approx("aqi", [0.5, 0.9, 0.99], 10000).alias("p"))
@@ -160,8 +161,8 @@ def breach_sessions_stream(spark: SparkSession, data_dir: str, cfg: AqiConfig =
     microsecond short of `gap_s`: whole-second readings then join a session
     only when they come strictly less than `gap_s` after the previous one.
     """
-    s = alerts.allowlisted(common.scored(spark, data_dir, cfg).filter(is_breach(F.col("aqi"), cfg)),
-                           common.areas(spark, data_dir))
+    hot = common.scored(spark, data_dir, cfg, narrow=True).filter(is_breach(F.col("aqi"), cfg))
+    s = alerts.allowlisted(hot, common.areas(spark, data_dir))
     g = (s.withColumn("ts", F.timestamp_seconds(F.col("epoch_s")))
          .groupBy("location", F.session_window("ts", f"{gap_s * 1_000_000 - 1} microseconds").alias("sw"))
          .agg(F.count(F.lit(1)).alias("readings"), F.max("aqi").alias("max_aqi"),
@@ -173,7 +174,7 @@ def breach_sessions_stream(spark: SparkSession, data_dir: str, cfg: AqiConfig =
 
 def sliding_window_aqi(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Mean and max index over 15-minute windows sliding every 5 minutes, per location."""
-    s = common.scored(spark, data_dir, cfg)
+    s = common.scored(spark, data_dir, cfg, narrow=True)
     starts = F.array(*[floor_to(F.col("epoch_s"), 300) - F.lit(k * 300) for k in range(3)])
     e = s.select("location", "aqi", F.explode(starts).alias("window_start"))
     g = e.groupBy("location", "window_start").agg(

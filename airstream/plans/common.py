@@ -19,13 +19,14 @@ def decoded(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG)
     return rd.decode_records(records(spark, data_dir), cfg)
 
 
-def scored(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
-    return rd.score(decoded(spark, data_dir, cfg), cfg)
+def scored(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG, narrow: bool = False) -> DataFrame:
+    """Scored readings; `narrow` leaves out device_id and the bus timestamp."""
+    return rd.score(rd.decode_records(records(spark, data_dir), cfg, narrow=narrow), cfg)
 
 
 def minutes(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
             with_arrival: bool = False) -> DataFrame:
-    return minute_averages(scored(spark, data_dir, cfg), with_arrival=with_arrival, cfg=cfg)
+    return minute_averages(scored(spark, data_dir, cfg, narrow=not with_arrival), with_arrival=with_arrival, cfg=cfg)
 
 
 def areas(spark: SparkSession, data_dir: str) -> DataFrame:

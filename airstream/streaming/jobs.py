@@ -91,9 +91,8 @@ def run_changelog(records: DataFrame, out_dir: str, cfg: AqiConfig = DEFAULT_CON
 def final_minutes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Last emitted values per (location, minute) across all runs of run_changelog."""
     log = spark.read.parquet(os.path.join(out_dir, "changelog")).withColumn("batch_id", F.col("batch_id").cast("long"))
-    latest = log.groupBy("location", "minute").agg(F.max_by(F.struct(*[c for c in CHANGELOG_COLUMNS
-                                                                         if c not in ("batch_id", "location", "minute")]),
-                                                            F.col("batch_id")).alias("v"))
+    values = [c for c in CHANGELOG_COLUMNS if c not in ("batch_id", "location", "minute")]
+    latest = log.groupBy("location", "minute").agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select("location", "minute", "v.*")
 
 
