@@ -13,9 +13,10 @@ def allowlisted(df: DataFrame, areas: DataFrame) -> DataFrame:
     """Rows whose location is in the allowlist (exact text; NULL never matches).
 
     The allowlist grows with the number of locations only; Spark's size
-    check decides between a broadcast and a shuffled semi-join.
+    check decides between a broadcast and a shuffled semi-join. A semi-join
+    ignores repeated allowlist rows, so none are removed first.
     """
-    return df.join(areas.select("location").distinct(), "location", "left_semi")
+    return df.join(areas.select("location"), "location", "left_semi")
 
 
 def breaches(minutes: DataFrame, areas: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG,

@@ -11,7 +11,7 @@ from airstream.sources.tables import read_table
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bus_records")
+    return read_table(spark, data_dir, "bus_records", balance=True)
 
 
 def decoded(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -38,11 +38,11 @@ def sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "register_frames")
+    return read_table(spark, data_dir, "register_frames", balance=True)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sensor_messages")
+    return read_table(spark, data_dir, "sensor_messages", balance=True)
 
 
 def read_recipients(spark: SparkSession, data_dir: str) -> DataFrame:

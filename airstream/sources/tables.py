@@ -44,7 +44,7 @@ STREAM_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = False) -> DataFrame:
     """Batch read of one landed table.
 
     With `balance`, a scan that yields fewer input splits than the cluster
