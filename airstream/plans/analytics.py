@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.functions.scoring import floor_to, is_breach, is_finite
 from airstream.functions.text import utc_day
-from airstream.operators import alerts
+from airstream.operators import alerts, readings as rd
 from airstream.plans import common
 from airstream.plans.bus import breach_candidates
 
@@ -192,3 +192,24 @@ def late_arrival_report(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEF
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("lag_s") > 60).alias("late"),
         F.max("lag_s").alias("max_lag_s"))
     return g.withColumn("late_share", F.col("late") / F.col("records"))
+
+
+def sensor_clock_skew(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per device: how far the bridge's receive time runs ahead of the sensor's own clock.
+
+    skew_s = envelope timestamp - the sensor's `timestamp` field, over each
+    archived readings record once; approximate median and p95 come from
+    mergeable sketches, so a busy device is summarised map-side.
+    """
+    from airstream.functions.envelope import parse_envelope
+
+    recs = rd.readings_topic(common.records(spark, data_dir), cfg)
+    env = recs.select("partition", "offset", parse_envelope(F.col("value").cast("string")).alias("e"))
+    rows = env.select("partition", "offset", F.try_element_at(F.col("e.tags"), F.lit("device_id")).alias("device_id"),
+                      (F.col("e.timestamp") - F.try_element_at(F.col("e.fields"), F.lit("timestamp"))).alias("skew_s"))
+    rows = rows.filter(F.col("skew_s").isNotNull() & ~F.isnan(F.col("skew_s"))).distinct()
+    g = rows.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("records"), F.percentile_approx("skew_s", [0.5, 0.95], 10000).alias("p"),
+        F.max("skew_s").alias("max_skew_s"), F.avg((F.col("skew_s") > 60).cast("double")).alias("lagging_share"))
+    return g.select("device_id", "records", F.col("p")[0].alias("median_skew_s"), F.col("p")[1].alias("p95_skew_s"),
+                    "max_skew_s", "lagging_share")

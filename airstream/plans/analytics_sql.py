@@ -130,3 +130,22 @@ AQI_BY_HOUR_SQL = f"""
 SELECT location, epoch_s - ((epoch_s % 3600) + 3600) % 3600 AS hour, list(aqi ORDER BY aqi) AS values
 FROM ({SCORED_SQL}) WHERE NOT isnan(aqi) GROUP BY ALL
 """
+
+SENSOR_CLOCK_SKEW_EXACT_SQL = """
+WITH r AS (
+  SELECT DISTINCT "partition", "offset", decode(value) AS j FROM bus_records
+  WHERE topic = 'airquality_raw' AND value IS NOT NULL
+), o AS (SELECT * FROM r WHERE json_valid(j) AND json_type(j) = 'OBJECT'),
+s AS (
+  SELECT json_extract_string(j, '$.tags.device_id') AS device_id,
+         CAST(json_extract_string(j, '$.timestamp') AS DOUBLE)
+           - CAST(json_extract_string(j, '$.fields.timestamp') AS DOUBLE) AS skew_s
+  FROM o
+  WHERE json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.fields') = 'OBJECT'
+    AND NOT list_bool_or(list_transform(json_keys(j, '$.fields'),
+        lambda k: coalesce(json_type(json_extract(j, '$.fields'), '$."' || k || '"'), 'NULL')
+                  NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')))
+)
+SELECT device_id, count(*) AS records, max(skew_s) AS max_skew_s, avg(CAST(skew_s > 60 AS DOUBLE)) AS lagging_share
+FROM s WHERE skew_s IS NOT NULL AND NOT isnan(skew_s) GROUP BY device_id
+"""

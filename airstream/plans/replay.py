@@ -221,3 +221,18 @@ def watermark_dropped_rows(spark: SparkSession, data_dir: str, cfg: AqiConfig =
     lateness = (F.floor(F.unix_micros(F.col("timestamp")) / F.lit(1_000_000)).cast("long") - F.col("epoch_s"))
     return late.select("partition", "offset", "batch_id", "location", "epoch_s", "watermark",
                        lateness.alias("lateness_s"))
+
+
+def digest_latency(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How long breaches wait under the throttle: per digest, the clock of its
+    earliest covered batch, the send clock and the wait between them."""
+    att, breaches = _attempts(spark, data_dir, cfg, None)
+    send_rows = dg.sends(att)
+    covered = dg.covered_breaches(breaches, send_rows)
+    per = covered.groupBy("digest_id").agg(
+        F.min("batch_id").alias("first_batch_id"), F.count(F.lit(1)).alias("breaches"),
+        F.count_distinct("location").alias("locations"))
+    first_s = F.col("first_batch_id") * F.lit(cfg.batch_s) + F.lit(cfg.batch_s)
+    return (send_rows.select("digest_id", "sent_s").join(per, "digest_id")
+            .select("digest_id", "sent_s", first_s.alias("first_breach_s"),
+                    (F.col("sent_s") - first_s).alias("wait_s"), "breaches", "locations"))

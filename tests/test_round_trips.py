@@ -62,3 +62,25 @@ def test_forecast_beats_previous_hour(spark, data_root):
             err_model.append(abs(r.forecast_aqi - r.actual_aqi))
             err_naive.append(abs(s[-2][1] - r.actual_aqi))
         assert got and sum(err_model) <= 1.1 * sum(err_naive)
+
+
+def test_sensor_clock_skew_counts_and_extremes(spark, data_root):
+    from airstream.plans import analytics_sql
+    from tests.compare import duck, same_rows
+
+    data = os.path.join(data_root, "sf0.01")
+    got = analytics.sensor_clock_skew(spark, data).select("device_id", "records", "max_skew_s", "lagging_share")
+    same_rows(got.collect(), duck(data).execute(analytics_sql.SENSOR_CLOCK_SKEW_EXACT_SQL).fetchall())
+
+
+def test_digest_latency_covers_every_delivered_breach(spark, data_root):
+    from airstream.plans import replay
+
+    data = os.path.join(data_root, "sf0.01")
+    lat = replay.digest_latency(spark, data).collect()
+    sched = {r.digest_id: r for r in replay.digest_throttle_schedule(spark, data).collect()}
+    assert {r.digest_id for r in lat} == set(sched)
+    for r in lat:
+        s = sched[r.digest_id]
+        assert r.breaches == s.breaches and r.sent_s == s.sent_s
+        assert r.first_breach_s == s.first_batch_id * 60 + 60 and 0 <= r.wait_s == r.sent_s - r.first_breach_s
