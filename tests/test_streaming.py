@@ -136,3 +136,24 @@ def test_command_line_runs_a_job(spark, data_root, capsys):
 
     main(["job", "device_topic_names", "--data-dir", os.path.join(data_root, "sf0.001"), "--show", "2"])
     assert "airquality/sensor/" in capsys.readouterr().out
+
+
+def test_monitor_restart_keeps_the_store_exact(spark, out_dir):
+    batches = _batches(spark)
+    landing = os.path.join(out_dir, "landing")
+    recipients = spark.createDataFrame([(1, "ops@example.invalid")], "recipient_id BIGINT, address STRING")
+
+    def monitor():
+        return Monitor(spark, os.path.join(out_dir, "job"), areas(spark, ["Quan1"]), recipients,
+                       MonitorSettings(clock=lambda b: T0 + 1000 * b, print_report=False))
+
+    _land(batches[:2], landing)
+    monitor().run(landed_records(spark, landing, glob="part-*.parquet", max_files_per_trigger=1))
+    _land(batches[2:], landing)
+    mon = monitor()
+    mon.run(landed_records(spark, landing, glob="part-*.parquet", max_files_per_trigger=1))
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    want = pt.to_points(minute_averages(rd.scored_records(everything), with_arrival=True))
+    same_rows(mon.points_store().collect(), want.collect())
+    ledger = spark.read.parquet(os.path.join(out_dir, "job", "ledger")).collect()
+    assert [r.digest_id for r in ledger if r.delivered] == list(range(1, len([r for r in ledger if r.delivered]) + 1))
