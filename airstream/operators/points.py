@@ -54,15 +54,29 @@ def latest_per_point(changelog_points: DataFrame) -> DataFrame:
             .filter(F.col("_rn") == 1).drop("_rn"))
 
 
+def decimal_text(x: Column) -> Column:
+    """Plain decimal text of a finite double that parses back to the same value.
+
+    Spark writes the shortest round-trip digits, in scientific notation
+    below 1e-3 and from 1e7 up; those digits are re-read as an exact
+    decimal and printed plainly (the decimal's range covers 1e-18 to 1e20).
+    """
+    short = x.cast("string")
+    plain_range = (F.abs(x) >= F.lit(1e-3)) & (F.abs(x) < F.lit(1e7)) | (x == F.lit(0.0))
+    wide_range = (F.abs(x) >= F.lit(1e-18)) & (F.abs(x) < F.lit(1e20))
+    exact = short.try_cast("decimal(38,18)").cast("string")
+    return F.when(plain_range, short).when(wide_range, F.coalesce(exact, short)).otherwise(short)
+
+
 def line_protocol(points: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """`measurement,location=<tag> CO2=..,Humidity=..,NO2=..,PM10=..,PM2.5=..,Temperature=..,AQI=.. <seconds>`.
 
     Non-finite fields are left out; values are shortest round-trip decimal text.
     """
     order = ["co2", "humidity", "no2", "pm10", "pm2_5", "temperature"]
-    fields = [F.when(is_finite(F.col(c)), F.concat(F.lit(WIRE_NAME[c] + "="), F.col(c).cast("string")))
+    fields = [F.when(is_finite(F.col(c)), F.concat(F.lit(WIRE_NAME[c] + "="), decimal_text(F.col(c))))
               for c in order]
-    fields.append(F.when(is_finite(F.col("aqi")), F.concat(F.lit("AQI="), F.col("aqi").cast("string"))))
+    fields.append(F.when(is_finite(F.col("aqi")), F.concat(F.lit("AQI="), decimal_text(F.col("aqi")))))
     line = F.concat(F.col("measurement"), F.lit(",location="), escape_tag(F.col("location")), F.lit(" "),
                     F.concat_ws(",", *fields), F.lit(" "), F.col("minute").cast("string"))
     return points.select("location", "minute", line.alias("line"))

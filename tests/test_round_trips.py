@@ -84,3 +84,26 @@ def test_digest_latency_covers_every_delivered_breach(spark, data_root):
         s = sched[r.digest_id]
         assert r.breaches == s.breaches and r.sent_s == s.sent_s
         assert r.first_breach_s == s.first_batch_id * 60 + 60 and 0 <= r.wait_s == r.sent_s - r.first_breach_s
+
+
+def test_backfill_twice_leaves_the_same_store(spark, data_root, out_dir):
+    from airstream.plans import bus
+    from tests.compare import same_rows
+
+    data = os.path.join(data_root, "sf0.001")
+    first = bus.records_backfill_points(spark, data, out_dir=out_dir).collect()
+    second = bus.records_backfill_points(spark, data, out_dir=out_dir).collect()
+    same_rows(first, second)
+    same_rows(second, bus.minute_points(spark, data).collect())
+
+
+def test_streamed_forwarder_equals_batch_and_union_keeps_all_rows(spark, data_root, out_dir):
+    from airstream.plans import streams
+    from tests.compare import same_rows
+
+    data = os.path.join(data_root, "sf0.01")
+    batch = frames.register_forwarder(spark, data, out_dir=os.path.join(out_dir, "b")).collect()
+    streamed = streams.stream_register_forwarder(spark, data, out_dir=os.path.join(out_dir, "s")).collect()
+    same_rows(streamed, batch)
+    n_direct = spark.read.parquet(os.path.join(data, "sensor_messages.parquet")).count()
+    assert messages.union_feeds(spark, data).count() == n_direct + len(batch)

@@ -157,3 +157,12 @@ def test_monitor_restart_keeps_the_store_exact(spark, out_dir):
     same_rows(mon.points_store().collect(), want.collect())
     ledger = spark.read.parquet(os.path.join(out_dir, "job", "ledger")).collect()
     assert [r.digest_id for r in ledger if r.delivered] == list(range(1, len([r for r in ledger if r.delivered]) + 1))
+
+
+def test_line_protocol_values_are_plain_decimals(spark):
+    vals = [12345678.9, 0.00012, 1e-7, 0.0, 100.25, 3e25]
+    df = spark.createDataFrame([(v,) for v in vals], "x DOUBLE")
+    got = [r.t for r in df.select(pt.decimal_text(F.col("x")).alias("t")).collect()]
+    for v, t in zip(vals, got):
+        assert float(t) == v
+    assert "E" not in got[0] and "E" not in got[1] and "E" not in got[2]
