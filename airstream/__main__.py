@@ -12,7 +12,7 @@ import importlib
 
 from airstream.config import AqiConfig
 
-JOB_MODULES = ["bus", "replay", "analytics", "archive", "frames", "messages", "streams", "forecast"]
+JOB_MODULES = ["bus", "replay", "analytics", "archive", "frames", "messages", "streams", "forecast", "health"]
 
 
 def _config(args: argparse.Namespace) -> AqiConfig:

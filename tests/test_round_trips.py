@@ -107,3 +107,19 @@ def test_streamed_forwarder_equals_batch_and_union_keeps_all_rows(spark, data_ro
     same_rows(streamed, batch)
     n_direct = spark.read.parquet(os.path.join(data, "sensor_messages.parquet")).count()
     assert messages.union_feeds(spark, data).count() == n_direct + len(batch)
+
+
+def test_health_dashboard_adds_up_to_its_parts(spark, data_root):
+    from airstream.plans import bus, health
+
+    data = os.path.join(data_root, "sf0.01")
+    h = health.location_health_dashboard(spark, data)
+    tot = h.agg(F.sum("readings").alias("r"), F.sum("breach_minutes").alias("b"), F.sum("frames").alias("f"),
+                F.sum("unusable_frames").alias("u")).first()
+    assert tot.r == bus.aqi_scores(spark, data).count()
+    m = bus.minute_averages(spark, data)
+    assert tot.b == m.filter((F.col("aqi_avg") > 100) & ~F.isnan("aqi_avg")).count()
+    poll = frames.sensor_poll_health(spark, data).filter("known").agg(
+        F.sum("polls").alias("p"), F.sum("usable").alias("ok")).first()
+    assert tot.f == poll.p and tot.u == poll.p - poll.ok
+    assert h.count() == h.select("location", "hour").distinct().count()
