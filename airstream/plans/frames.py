@@ -89,21 +89,52 @@ def sensor_poll_health(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFA
                     (F.col("polls") - F.col("errors") - F.col("unusable")).alias("usable"), "known")
 
 
+TIME_BUCKET_S = 600
+
+
+def _same_values(prev: str = "p_") -> "F.Column":
+    """All six values equal to the previous row's (NaN equals NaN, as in grouping)."""
+    return F.greatest(*[~F.col(c).eqNullSafe(F.col(prev + c)) for c in READING_MEASURES]) == F.lit(False)
+
+
 def sensor_stuck_values(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
                         min_frames: int = 3) -> DataFrame:
-    """Runs of at least `min_frames` consecutive identical frames per unit (gaps and islands)."""
+    """Runs of at least `min_frames` consecutive identical frames per unit.
+
+    A unit's frames are ordered inside (unit, 10-minute bucket) windows, so
+    no task holds more than one bucket of one unit. Runs inside a bucket
+    are final unless they touch its first or last frame; those edge runs
+    (at most two per bucket) are stitched across buckets in a second,
+    small pass per unit.
+    """
     d = fr.decode_frames(common.frames(spark, data_dir))
     d = d.filter(F.greatest(*[F.col(c).isNull() for c in READING_MEASURES]) == F.lit(False)).distinct()
+    d = d.withColumn("bucket", F.floor(F.col("polled_s") / F.lit(TIME_BUCKET_S)).cast("long"))
     order = ["polled_s", *READING_MEASURES]
-    w_all = Window.partitionBy("unit_id").orderBy(*order)
-    w_val = Window.partitionBy("unit_id", *READING_MEASURES).orderBy(*order)
-    isl = d.withColumn("island", F.row_number().over(w_all) - F.row_number().over(w_val))
-    runs = isl.groupBy("unit_id", "island", *READING_MEASURES).agg(
-        F.min("polled_s").alias("run_start"), F.max("polled_s").alias("run_end"),
-        F.count(F.lit(1)).alias("frames"))
+    wb = Window.partitionBy("unit_id", "bucket").orderBy(*order)
+    prev = d.select("*", *[F.lag(c).over(wb).alias("p_" + c) for c in READING_MEASURES],
+                    F.lag("polled_s").over(wb).alias("p_polled_s"))
+    brk = F.when(F.col("p_polled_s").isNull(), F.lit(1)).when(_same_values(), F.lit(0)).otherwise(F.lit(1))
+    isl = prev.withColumn("island", F.sum(brk).over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = isl.groupBy("unit_id", "bucket", "island", *READING_MEASURES).agg(
+        F.min("polled_s").alias("run_start"), F.max("polled_s").alias("run_end"), F.count(F.lit(1)).alias("frames"))
+    runs = runs.withColumn("last_island", F.max("island").over(Window.partitionBy("unit_id", "bucket")))
+    edge = (F.col("island") == 1) | (F.col("island") == F.col("last_island"))
+    inner = runs.filter(~edge)
+    edges = runs.filter(edge)
+    we = Window.partitionBy("unit_id").orderBy("bucket", "island")
+    e = edges.select("*", *[F.lag(c).over(we).alias("p_" + c) for c in READING_MEASURES],
+                     F.lag(F.col("island") == F.col("last_island")).over(we).alias("p_is_last"))
+    joins = (F.col("island") == 1) & F.coalesce(F.col("p_is_last"), F.lit(False)) & _same_values()
+    e = e.withColumn("run", F.sum(F.when(joins, F.lit(0)).otherwise(F.lit(1))).over(
+        we.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    stitched = e.groupBy("unit_id", "run", *READING_MEASURES).agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("frames").alias("frames"))
+    cols = ["unit_id", "run_start", "run_end", "frames", *READING_MEASURES]
+    allruns = inner.select(*cols).unionByName(stitched.select(*cols))
     zero = F.greatest(*[F.col(c) != F.lit(0.0) for c in READING_MEASURES]) == F.lit(False)
-    return runs.filter(F.col("frames") >= min_frames).select(
-        "unit_id", "run_start", "run_end", "frames", zero.alias("all_zero"))
+    return allruns.filter(F.col("frames") >= min_frames).select(
+        "unit_id", "run_start", "run_end", F.col("frames").cast("long").alias("frames"), zero.alias("all_zero"))
 
 
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -116,9 +147,22 @@ def sensor_anomaly_scores(spark: SparkSession, data_dir: str, cfg: AqiConfig = D
     """
     r = fr.frames_to_readings(common.frames(spark, data_dir), common.sites(spark, data_dir), cfg)
     r = r.withColumn("aqi", aqi(F.col("pm2_5"), F.col("pm10"), F.col("no2"), cfg)).filter(is_finite(F.col("aqi")))
-    w_unit = Window.partitionBy("unit_id").orderBy("epoch_s", *READING_MEASURES)
-    same = F.greatest(*[F.col(c) != F.lag(c).over(w_unit) for c in READING_MEASURES]) == F.lit(False)
-    r = r.withColumn("repeat", F.coalesce(same, F.lit(False)))
+    r = r.withColumn("bucket", F.floor(F.col("epoch_s") / F.lit(TIME_BUCKET_S)).cast("long"))
+    # Previous frame of the unit: inside its time bucket, or the last frame of the unit's previous bucket.
+    order = ["epoch_s", *READING_MEASURES]
+    wb = Window.partitionBy("unit_id", "bucket").orderBy(*order)
+    r = r.select("*", *[F.lag(c).over(wb).alias("p_" + c) for c in READING_MEASURES],
+                 F.lag("epoch_s").over(wb).alias("p_epoch_s"))
+    tails = (r.withColumn("_rn", F.row_number().over(
+        Window.partitionBy("unit_id", "bucket").orderBy(*[F.col(c).desc() for c in order])))
+        .filter(F.col("_rn") == 1).select("unit_id", "bucket", *READING_MEASURES))
+    wt = Window.partitionBy("unit_id").orderBy("bucket")
+    carry = tails.select("unit_id", "bucket", *[F.lag(c).over(wt).alias("c_" + c) for c in READING_MEASURES])
+    r = r.join(carry, ["unit_id", "bucket"], "left")
+    for c in READING_MEASURES:
+        r = r.withColumn("p_" + c, F.when(F.col("p_epoch_s").isNull(), F.col("c_" + c)).otherwise(F.col("p_" + c)))
+    has_prev = F.col("p_epoch_s").isNotNull() | F.col("c_pm2_5").isNotNull()
+    r = r.withColumn("repeat", has_prev & _same_values())
     units = r.groupBy("unit_id", "location").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("aqi").alias("mean_aqi"),
         F.avg(F.col("repeat").cast("double")).alias("stuck_share"))

@@ -123,3 +123,24 @@ def test_health_dashboard_adds_up_to_its_parts(spark, data_root):
         F.sum("polls").alias("p"), F.sum("usable").alias("ok")).first()
     assert tot.f == poll.p and tot.u == poll.p - poll.ok
     assert h.count() == h.select("location", "hour").distinct().count()
+
+
+def test_anomaly_scores_against_brute_force(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    got = {r.unit_id: r for r in frames.sensor_anomaly_scores(spark, data).collect()}
+    pdf = frames.frames_to_readings(spark, data).toPandas()
+    pdf["aqi"] = (pdf.pm2_5 * 0.4 + pdf.pm10 * 0.4) + pdf.no2 * 0.2
+    pdf = pdf[pdf.aqi.map(math.isfinite)]
+    cols = ["pm2_5", "pm10", "no2", "co2", "temperature", "humidity"]
+    means = {}
+    for unit, g in pdf.groupby("unit_id"):
+        g = g.sort_values(["epoch_s", *cols])
+        rows = g[cols].values.tolist()
+        repeats = sum(1 for a, b in zip(rows, rows[1:])
+                      if all(x == y or (math.isnan(x) and math.isnan(y)) for x, y in zip(a, b)))
+        assert math.isclose(got[unit].stuck_share, repeats / len(rows)), unit
+        assert got[unit].readings == len(rows)
+        means[unit] = (g.location.iloc[0], g.aqi.mean())
+    for unit, (loc, m) in means.items():
+        peers = [v for u, (l2, v) in means.items() if l2 == loc]
+        assert math.isclose(got[unit].peer_mean, sum(peers) / len(peers), rel_tol=1e-9)
