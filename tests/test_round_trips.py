@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -144,3 +145,49 @@ def test_anomaly_scores_against_brute_force(spark, data_root):
     for unit, (loc, m) in means.items():
         peers = [v for u, (l2, v) in means.items() if l2 == loc]
         assert math.isclose(got[unit].peer_mean, sum(peers) / len(peers), rel_tol=1e-9)
+
+
+def _split(text, sep):
+    """Split on separators not preceded by a backslash; escapes are kept."""
+    parts, cur, i = [], "", 0
+    while i < len(text):
+        if text[i] == "\\" and i + 1 < len(text):
+            cur += text[i:i + 2]
+            i += 2
+            continue
+        if text[i] == sep:
+            parts.append(cur)
+            cur = ""
+        else:
+            cur += text[i]
+        i += 1
+    parts.append(cur)
+    return parts
+
+
+def _unescape(text):
+    return re.sub(r"\\(.)", r"\1", text)
+
+
+def test_line_protocol_parses_back_to_the_points(spark, data_root, out_dir):
+    from airstream.plans import bus
+
+    data = os.path.join(data_root, "odd")
+    points = {(r.location, r.minute): r for r in bus.minute_points(spark, data).collect()}
+    lines = bus.export_line_protocol(spark, data, out_dir=out_dir).collect()
+    assert len(lines) == len(points)
+    names = {"CO2": "co2", "Humidity": "humidity", "NO2": "no2", "PM10": "pm10", "PM2.5": "pm2_5",
+             "Temperature": "temperature", "AQI": "aqi"}
+    for r in lines:
+        head, fields, stamp = _split(r.line, " ")
+        measurement, tag = _split(head, ",")
+        assert measurement == "aqi_by_location" and _unescape(tag) == "location=" + r.location
+        p = points[(r.location, r.minute)]
+        assert int(stamp) == p.minute
+        parsed = dict(kv.split("=", 1) for kv in fields.split(",")) if fields else {}
+        for wire, col in names.items():
+            v = getattr(p, col)
+            if v is None or not math.isfinite(v):
+                assert wire not in parsed
+            else:
+                assert float(parsed[wire]) == v
