@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.functions.envelope import READING_MEASURES
 from airstream.functions.scoring import aqi, floor_to, is_finite
+from airstream.functions.text import utc_day
 from airstream.operators import frames as fr
 from airstream.plans import common
 from airstream.session import run_dir
@@ -89,6 +90,64 @@ def sensor_poll_health(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFA
                     (F.col("polls") - F.col("errors") - F.col("unusable")).alias("usable"), "known")
 
 
+DAY_S = 86400
+
+
+def _usable_frame() -> "F.Column":
+    """Error-free, at least 12 in-range words, and six finite values."""
+    finite = F.greatest(*[~F.coalesce(is_finite(v), F.lit(False)) for v in fr.decoded_values()]) == F.lit(False)
+    return F.coalesce(~F.col("is_error") & fr.has_words() & fr.first_words_ok() & finite, F.lit(False))
+
+
+def unit_uptime(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
+                poll_interval_s: int = 60) -> DataFrame:
+    """Per configured unit and UTC day: the share of expected polls that gave a usable frame.
+
+    Time is cut into slots of `poll_interval_s`; a unit is expected to
+    answer once per slot between the first and the last poll of the
+    archive (any unit), so partial first and last days expect fewer
+    slots. A slot counts as polled if any frame of the unit landed in it
+    and as usable if one of them was error-free with six finite values
+    (as in `sensor_poll_health`); repeated frames in a slot count once.
+    Days without any frame of a unit are reported with zero uptime.
+
+    Frames are reduced to one row per (unit, slot) before the per-day
+    count, so a busy unit spreads over many slot keys. The day grid is
+    generated per configured unit (units x days rows, the size of the
+    output), not joined.
+    """
+    if poll_interval_s <= 0 or DAY_S % poll_interval_s:
+        raise ValueError("poll_interval_s must be a positive divisor of a day")
+    f = common.frames(spark, data_dir)
+    s = common.sites(spark, data_dir).select("unit_id", "location")
+    span = f.agg(F.min("polled_s").alias("t0"), F.max("polled_s").alias("t1")).first()
+    if span is None or span.t0 is None:
+        return (s.limit(0).select("unit_id", "location", F.lit(None).cast("string").alias("day"),
+                                  F.lit(None).cast("long").alias("expected_polls"),
+                                  F.lit(None).cast("long").alias("polled_slots"),
+                                  F.lit(None).cast("long").alias("usable_slots"),
+                                  F.lit(None).cast("double").alias("uptime")))
+    step = F.lit(poll_interval_s)
+    s0, s1 = span.t0 // poll_interval_s, span.t1 // poll_interval_s
+    slots = (f.join(s.select("unit_id"), "unit_id", "left_semi")
+             .groupBy("unit_id", F.floor(F.col("polled_s") / step).cast("long").alias("slot"))
+             .agg(F.max(_usable_frame()).alias("usable")))
+    per_day = (slots.groupBy("unit_id", (floor_to(F.col("slot") * step, DAY_S)).alias("day_s"))
+               .agg(F.count(F.lit(1)).alias("polled_slots"), F.count_if(F.col("usable")).alias("usable_slots")))
+    d0, d1 = span.t0 - span.t0 % DAY_S, span.t1 - span.t1 % DAY_S
+    grid = s.select("unit_id", "location", F.explode(F.sequence(F.lit(d0), F.lit(d1), F.lit(DAY_S))).alias("day_s"))
+    per_slot = DAY_S // poll_interval_s
+    first = F.greatest(F.col("day_s") / step, F.lit(s0)).cast("long")
+    last = F.least(F.col("day_s") / step + F.lit(per_slot - 1), F.lit(s1)).cast("long")
+    out = grid.join(per_day, ["unit_id", "day_s"], "left").select(
+        "unit_id", "location", F.col("day_s"), (last - first + F.lit(1)).alias("expected_polls"),
+        F.coalesce(F.col("polled_slots"), F.lit(0)).cast("long").alias("polled_slots"),
+        F.coalesce(F.col("usable_slots"), F.lit(0)).cast("long").alias("usable_slots"))
+    return out.select("unit_id", "location", utc_day(F.col("day_s")).alias("day"), "expected_polls",
+                      "polled_slots", "usable_slots",
+                      (F.col("usable_slots") / F.col("expected_polls")).alias("uptime"))
+
+
 TIME_BUCKET_S = 600
 
 

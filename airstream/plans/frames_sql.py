@@ -69,6 +69,28 @@ SELECT unit_id, polled_s - polled_s % 3600 AS hour, count(*) AS polls, count(*)
 FROM f GROUP BY ALL
 """
 
+UNIT_UPTIME_SQL = """
+WITH span AS (SELECT min(polled_s) AS t0, max(polled_s) AS t1 FROM register_frames),
+f AS (
+  SELECT unit_id, polled_s // 60 AS slot,
+    coalesce(NOT is_error AND NOT (registers IS NULL OR len(registers) < 12
+      OR list_bool_or(list_transform(registers[1:12], lambda w: w IS NULL OR w < 0 OR w > 65535))
+      OR list_bool_or(list_transform(range(6), lambda k: ((registers[2 * k + 1] >> 7) & 255) = 255))), false) AS ok
+  FROM register_frames WHERE unit_id IN (SELECT unit_id FROM sensor_sites)
+),
+s AS (SELECT unit_id, slot, bool_or(ok) AS ok FROM f GROUP BY ALL),
+d AS (SELECT unit_id, slot * 60 - (slot * 60) % 86400 AS day_s, count(*) AS polled,
+             count(*) FILTER (WHERE ok) AS usable FROM s GROUP BY ALL),
+g AS (SELECT unit_id, location, unnest(range(t0 - t0 % 86400, t1 - t1 % 86400 + 1, 86400)) AS day_s, t0, t1
+      FROM sensor_sites, span),
+e AS (SELECT g.*, least(day_s // 60 + 1439, t1 // 60) - greatest(day_s // 60, t0 // 60) + 1 AS expected_polls,
+             coalesce(polled, 0) AS polled_slots, coalesce(usable, 0) AS usable_slots
+      FROM g LEFT JOIN d USING (unit_id, day_s))
+SELECT unit_id, location, strftime(to_timestamp(day_s), '%Y-%m-%d') AS day, expected_polls, polled_slots,
+       usable_slots, usable_slots / expected_polls AS uptime
+FROM e
+"""
+
 SENSOR_STUCK_VALUES_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM ({DECODE_REGISTER_FLOATS_SQL})
            WHERE pm2_5 IS NOT NULL AND pm10 IS NOT NULL AND no2 IS NOT NULL AND co2 IS NOT NULL
