@@ -19,6 +19,7 @@ from airstream.functions.envelope import (
     parse_envelope,
 )
 from airstream.functions.scoring import aqi, floor_to
+from airstream.operators.parsing import parse_once
 
 READING_COLUMNS = ["partition", "offset", "device_id", "location", "epoch_s", *READING_MEASURES]
 
@@ -30,7 +31,7 @@ def readings_topic(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataF
 
 def decode_envelopes(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Parse each record value once and lift tags, fields and event time to columns."""
-    parsed = records.select(*keep, parse_envelope(F.col("value").cast("string")).alias("env"))
+    parsed = parse_once(records, keep, parse_envelope(F.col("value").cast("string")), "env")
     return parsed.select(*keep, *envelope_columns(F.col("env")))
 
 
