@@ -86,6 +86,10 @@ def quarantine(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame
     no_pollutant, no_time. Kept rows carry the decoded columns; rejected
     rows carry the raw value as text. Copies are removed from these output
     rows, so the shuffle carries raw text only for rejected records.
+
+    A record whose envelope yields the three pollutants and a time is a
+    JSON object, so it is kept without the second (object) parse that
+    only rejected records need.
     """
     text = F.col("value").cast("string")
     base = records.select("topic", "partition", "offset", "value", text.alias("raw"),
@@ -93,6 +97,7 @@ def quarantine(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame
     cols = base.select("topic", "partition", "offset", "value", "raw", "env", *envelope_columns(F.col("env")))
     reason = (F.when(F.col("topic") != F.lit(cfg.readings_topic), F.lit("other_topic"))
               .when(F.col("value").isNull(), F.lit("tombstone"))
+              .when(complete(cols), F.lit(None).cast("string"))
               .when(~is_json_object(F.col("raw")), F.lit("bad_json"))
               .when(F.col("env.fields").isNull()
                     & F.get_json_object(F.col("raw"), "$.fields").isNotNull(), F.lit("bad_fields"))
