@@ -60,3 +60,21 @@ def test_quarantine_reasons_cover_every_record(spark):
                        ("device_status", 0): "other_topic"}
     assert q[("airquality_raw", 0)].location == "Quan1" and q[("airquality_raw", 0)].raw is None
     assert q[("airquality_raw", 2)].raw == "{broken"
+
+
+def test_each_value_is_parsed_once_and_no_row_is_lost(spark, capsys):
+    from airstream.operators import readings as rd
+    from tests.builders import T0, envelope, records
+
+    # Made-up records: one complete reading, one missing NO2, malformed text and a tombstone.
+    vals = [envelope("A", T0, 10.0, 20.0, 30.0), envelope("A", T0 + 1, 10.0, 20.0), "{not json", None]
+    recs = records(spark, vals)
+    decoded = rd.decode_envelopes(recs)
+    assert decoded.count() == len(vals)
+    assert [r.location for r in decoded.orderBy("offset").collect()] == ["A", "A", None, None]
+    scored = rd.score(rd.decode_records(recs))
+    assert [r.offset for r in scored.collect()] == [0]
+    capsys.readouterr()
+    rd.score(rd.decode_records(recs)).explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=false" in plan and plan.count("from_json(") == 1
