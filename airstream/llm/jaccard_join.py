@@ -4,8 +4,10 @@ Every text is a set of 64-bit hashes of its word n-grams, in one global order.
 Two texts link when the Jaccard similarity of their sets reaches a threshold.
 
 1. Frequent n-grams are counted over all documents and come last in the order.
-   Texts that link then share an n-gram among the rare first few of each
-   (prefix filter), which is all that is shuffled.
+   Texts that link share n-grams among the rare first few of each (prefix filter),
+   and the longer the texts, the more of them: with prefixes longer by m - 1 they
+   share at least m. Only prefixes are shuffled, and texts that share fewer n-grams
+   with others are left alone.
 2. The order is cut into fragments. For each candidate pair the partial
    overlaps are counted fragment by fragment and summed, so neither a very long
    text nor a popular one meets in a single task.
@@ -25,7 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstream.llm.components import connected_components, written
@@ -35,11 +37,17 @@ from airstream.session import run_dir, ship_package, table_path
 FRAGMENT_BITS = 3          # the global order is cut into 2^3 fragments
 FREQUENT_AT_LEAST = 16     # an n-gram in fewer documents needs no place of its own in the order
 FREQUENT_AT_MOST = 200_000  # size of the table of frequent n-grams (12 bytes each in every task)
+SIZE_FOR_ONE_MORE = 64      # n-grams of a text for each further one that prefixes must share
 HUBS = 3                   # hubs that a text is compared with before the remaining candidates
 FLUSH = 4_000_000          # n-grams counted together in one task
 FILTER_WORDS = 1 << 18     # 64-bit words of the bitmap that selects candidate sets (2 MB)
 
 
+def must_share(size: int | Column) -> int | Column:
+    """How many n-grams the prefixes of two linked sets share at least, by the smaller size."""
+    return 1 + (F.floor(size / SIZE_FOR_ONE_MORE) if isinstance(size, Column) else size // SIZE_FOR_ONE_MORE)
+
+
 def fingerprint(grams: np.ndarray) -> np.int64:
     with np.errstate(over="ignore"):
         total = np.add.reduce(mix(grams ^ U(0xA5A5A5A5A5A5A5A5)), dtype=U)
@@ -77,7 +85,7 @@ def prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, freque
                 often = np.where(frequent[at] == grams, counts[at], 0)
                 if often.any():
                     grams = grams[np.lexsort((grams, often))]
-            lists.append(grams[:n + 1 - (percent * n + 99) // 100] if n else grams)
+            lists.append(grams[:n + must_share(n) - (percent * n + 99) // 100] if n else grams)
         ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
         flat = np.concatenate([np.zeros(0, U), *lists]).view(np.int64)
         yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
@@ -161,7 +169,10 @@ def remaining_pairs(members: DataFrame, component: DataFrame, percent: int) -> D
            .select("gram", F.col("set_id").alias("x"), F.col("n_shingles").alias("size_x"), F.col("component").alias("of_x")))
     smaller, larger = F.least("size_x", "n_shingles"), F.greatest("size_x", "n_shingles")
     return (few.join(at, "gram").filter((F.col("of_x") != F.col("component")) & (100 * smaller >= percent * larger))
-            .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct())
+            .groupBy(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b"))
+            # A pair outside the most common component is met from both sides.
+            .agg(F.count_distinct("gram").alias("shared"), F.min(smaller).alias("size"))
+            .filter(F.col("shared") >= must_share(F.col("size"))).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, folder: str | None = None) -> DataFrame:
@@ -184,7 +195,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, folder: s
     grams = sets.select("set_id", "n_shingles", F.explode("prefix").alias("gram"))
     shared = (grams.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
               .filter("hub != other").select("gram", "hub"))
-    members = written(grams.join(shared, "gram").distinct(), f"{folder}/members")
+    members = grams.join(shared, "gram").distinct()
+    enough = (members.groupBy("set_id").agg(F.count("*").alias("n"), F.first("n_shingles").alias("size"))
+              .filter(F.col("n") >= must_share(F.col("size") * percent / 100)).select("set_id"))
+    members = written(members.join(enough, "set_id"), f"{folder}/members")
     bitmap = candidate_bitmap(members.select("set_id"))
     parts = written(docs.select("text").mapInArrow(partial(segments, words=words, bitmap=bitmap),
                                                    "set_id long, fragment int, size long, grams array<long>")
