@@ -13,8 +13,10 @@ Two texts link when the Jaccard similarity of their sets reaches a threshold.
    text nor a popular one meets in a single task.
 3. A large group of near copies is not expanded into all its pairs: each text is
    first compared with the few hubs it shares most n-grams with; afterwards only
-   candidates that are still in different components are compared. No link
-   between components is lost, so the components are exact.
+   candidates that are still in different components are compared. A parity sketch
+   (for each of 1024 classes of n-grams, whether their number is odd) differs in at
+   most as many bits as the sets differ in n-grams and so rules out most of these
+   pairs for certain. No link between components is lost: the components are exact.
 
 Texts with equal sets are one node throughout, named by a 64-bit fingerprint of
 the set (two different sets share one with a chance of about n^2 / 2^65).
@@ -40,6 +42,7 @@ FREQUENT_AT_MOST = 200_000  # size of the table of frequent n-grams (12 bytes ea
 SIZE_FOR_ONE_MORE = 64      # n-grams of a text for each further one that prefixes must share
 HUBS = 3                   # hubs that a text is compared with before the remaining candidates
 FLUSH = 4_000_000          # n-grams counted together in one task
+SKETCH_WORDS = 16           # 64-bit words of a set's parity sketch
 FILTER_WORDS = 1 << 18     # 64-bit words of the bitmap that selects candidate sets (2 MB)
 
 
@@ -54,6 +57,11 @@ def fingerprint(grams: np.ndarray) -> np.int64:
     return mix(np.array([total + U(len(grams))], dtype=U)).view(np.int64)[0]
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    counts = np.bincount((grams & U(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def count_repeated(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """n-grams found in several documents of one task, with their counts."""
     def counts(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -73,13 +81,14 @@ def count_repeated(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa
 
 def prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent: np.ndarray,
              counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per document: set size, fingerprint and the n-grams of its prefix in the global order."""
+    """Per document: set size, fingerprint, sketch and the n-grams of its prefix in the global order."""
     for batch in batches:
-        sizes, names, lists = [], [], []
+        sizes, names, lists, sketches = [], [], [], []
         for grams in shingle_sets(batch.column(1), words):
             n = len(grams)
             sizes.append(n)
             names.append(int(fingerprint(grams)) if n else None)
+            sketches.append(parity_sketch(grams))
             if n and len(frequent):
                 at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
                 often = np.where(frequent[at] == grams, counts[at], 0)
@@ -89,7 +98,7 @@ def prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, freque
         ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
         flat = np.concatenate([np.zeros(0, U), *lists]).view(np.int64)
         yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
-                               "set_id": pa.array(names, pa.int64()),
+                               "set_id": pa.array(names, pa.int64()), "sketch": pa.array(sketches, pa.list_(pa.int64())),
                                "prefix": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))})
 
 
@@ -154,25 +163,30 @@ def hub_pairs(members: DataFrame) -> DataFrame:
             .select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
 
 
-def remaining_pairs(members: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Candidates that share a prefix n-gram, fit in size and are in different components.
+def remaining_pairs(members: DataFrame, component: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Candidates that share enough prefix n-grams and are in different components.
 
     For each n-gram the members outside its most common component meet all
-    others, so the members of one large component never meet each other.
+    others, so the members of one large component never meet each other. Pairs
+    that differ too much in size or sketch are never formed.
     """
     at = (members.join(component.withColumnRenamed("node", "set_id"), "set_id", "left")
-          .select("gram", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
+          .select("gram", "set_id", F.col("n_shingles").alias("size"), F.coalesce("component", "set_id").alias("component")))
     common = (at.groupBy("gram", "component").agg(F.count("*").alias("n"))
               .groupBy("gram").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("components"))
               .filter("components > 1").select("gram", F.col("top.component").alias("main")))
-    few = (at.join(common, "gram").filter("component != main")
-           .select("gram", F.col("set_id").alias("x"), F.col("n_shingles").alias("size_x"), F.col("component").alias("of_x")))
-    smaller, larger = F.least("size_x", "n_shingles"), F.greatest("size_x", "n_shingles")
-    return (few.join(at, "gram").filter((F.col("of_x") != F.col("component")) & (100 * smaller >= percent * larger))
-            .groupBy(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b"))
-            # A pair outside the most common component is met from both sides.
-            .agg(F.count_distinct("gram").alias("shared"), F.min(smaller).alias("size"))
-            .filter(F.col("shared") >= must_share(F.col("size"))).select("a", "b"))
+    mixed = at.join(common, "gram").join(sketches, "set_id")
+    x = mixed.filter("component != main").select(*(F.col(c).alias(f"{c}_x") for c in ("gram", "set_id", "size", "component", "sketch")))
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_x")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    smaller, larger = F.least("size", "size_x"), F.greatest("size", "size_x")
+    fits = ((F.col("component") != F.col("component_x")) & (100 * smaller >= percent * larger)
+            & ((100 + percent) * differing <= (100 - percent) * (smaller + larger)))
+    right = mixed.select("gram", "set_id", "size", "component", "sketch")
+    return (x.join(right, (F.col("gram") == F.col("gram_x")) & fits)
+            .groupBy(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b"))
+            # Two members outside the most common component meet twice.
+            .agg(F.count_distinct("gram").alias("shared"), F.min(smaller).alias("smaller"))
+            .filter(F.col("shared") >= must_share(F.col("smaller"))).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, folder: str | None = None) -> DataFrame:
@@ -191,7 +205,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, folder: s
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent, counts = frequent_grams(docs, words)
     sets = written(docs.mapInArrow(partial(prefixes, words=words, percent=percent, frequent=frequent, counts=counts),
-                                   "doc_id long, n_shingles long, set_id long, prefix array<long>"), f"{folder}/sets")
+                                   "doc_id long, n_shingles long, set_id long, sketch array<long>, prefix array<long>"), f"{folder}/sets")
     grams = sets.select("set_id", "n_shingles", F.explode("prefix").alias("gram"))
     shared = (grams.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
               .filter("hub != other").select("gram", "hub"))
@@ -205,7 +219,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, folder: s
                     .dropDuplicates(["set_id", "fragment"]), f"{folder}/segments")
     near = written(links(hub_pairs(members), parts, percent), f"{folder}/hub-links")
     component = connected_components(near, f"{folder}/hub-components")
-    more = written(links(remaining_pairs(members, component, percent), parts, percent), f"{folder}/more-links")
+    sketches = sets.join(members.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("sketch").alias("sketch"))
+    more = written(links(remaining_pairs(members, component, sketches, percent), parts, percent), f"{folder}/more-links")
     component = connected_components(near.unionByName(more), f"{folder}/components")
     classes = (sets.filter("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"))
                .join(component.withColumnRenamed("node", "set_id"), "set_id", "left")

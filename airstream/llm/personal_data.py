@@ -81,7 +81,7 @@ def votes_and_features(span: Column) -> list[Column]:
     """Votes (1 private, -1 not, 0 no opinion) of pattern, word list and context; then yes-or-no features."""
     value, before = span["value"], F.lower(span["before"])
     word = F.regexp_extract(before, r"([\p{L}_-]+)[^\p{L}]*$", 1)
-    mixed = value.rlike("[0-9].*[A-Za-z].*[0-9]|[A-Za-z].*[0-9].*[A-Za-z]")
+    mixed = (F.length(digits(value)) >= 3) & (F.length(F.regexp_replace(value, "[^A-Za-z]", "")) >= 2)
     assigned, quoted = before.rlike(r"[=:]\s*[\"']?$"), before.rlike(r"[\"']$")
     pattern = F.when(mixed & ~value.rlike("[/+]"), 1).when(value.rlike("^[0-9]+$|^[A-Za-z]+[-_/][0-9]+$"), -1).otherwise(0)
     listed = F.when(word.isin(PRIVATE_WORDS.split()), 1).when(word == "", 0).otherwise(-1)
