@@ -78,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
             records = kafka_records(spark, args.kafka, cfg)
         else:
             records = landed_records(spark, args.landing_dir or args.data_dir, cfg,
-                                     glob="bus_records*.parquet" if not args.landing_dir else "*.parquet",
+                                     glob="*.parquet" if args.landing_dir else None,
                                      dedupe=args.watermark is None)
         mon = Monitor(spark, args.out, common.areas(spark, args.data_dir), common.read_recipients(spark, args.data_dir),
                       MonitorSettings(cfg=cfg, trigger=args.trigger, watermark_delay=args.watermark))

@@ -46,10 +46,10 @@ def to_points(minutes: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG, extra: tuple[
 
 
 def latest_per_point(changelog_points: DataFrame) -> DataFrame:
-    """Upsert semantics over a point changelog: per key, the row of the largest
-    batch_id, then the latest arrival within that batch."""
+    """Upsert semantics over a point changelog: per key, the row of the latest
+    arrival, then of the largest batch_id (the bus clock may step back between batches)."""
     w = Window.partitionBy("measurement", "location", "minute").orderBy(
-        F.col("batch_id").desc(), F.col("latest").desc())
+        F.col("latest").desc(), F.col("batch_id").desc())
     return (changelog_points.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).drop("_rn"))
 
@@ -64,7 +64,9 @@ def decimal_text(x: Column) -> Column:
     short = x.cast("string")
     plain_range = (F.abs(x) >= F.lit(1e-3)) & (F.abs(x) < F.lit(1e7)) | (x == F.lit(0.0))
     wide_range = (F.abs(x) >= F.lit(1e-18)) & (F.abs(x) < F.lit(1e20))
-    exact = short.try_cast("decimal(38,18)").cast("string")
+    # Small values need more places: 17 digits that may start at the 18th place.
+    exact = F.when(F.abs(x) < 1, short.try_cast("decimal(38,37)").cast("string")).otherwise(
+        short.try_cast("decimal(38,18)").cast("string"))
     return F.when(plain_range, short).when(wide_range, F.coalesce(exact, short)).otherwise(short)
 
 

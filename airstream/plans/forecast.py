@@ -36,18 +36,27 @@ def smoothed_forecast(values: np.ndarray, alpha: float) -> tuple[float, float]:
 
 def forecast_location(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("hour")
-    train = pdf["aqi_avg"].to_numpy()[:-1]
-    best = min((smoothed_forecast(train, a)[1], -a, smoothed_forecast(train, a)[0]) for a in ALPHAS)
+    train = pdf["aqi_avg"].to_numpy(dtype=float)[:-1]
+    train = train[np.isfinite(train)]
+    # Without a usable training hour nothing can be forecast.
+    best = (min((smoothed_forecast(train, a)[1], -a, smoothed_forecast(train, a)[0]) for a in ALPHAS)
+            if len(train) else (0.0, 0.0, float("nan")))
     return pd.DataFrame({"location": [pdf["location"].iloc[0]], "hour": [int(pdf["hour"].iloc[-1])],
                          "forecast_aqi": [float(best[2])], "actual_aqi": [float(pdf["aqi_avg"].iloc[-1])]})
 
 
 def aqi_forecast_next_hour(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
                            min_hours: int = 3) -> DataFrame:
-    """Forecast of each allowlisted location's last hour from the hours before it."""
+    """Forecast of each allowlisted location's last hour from the hours before it.
+
+    Hours whose mean is NaN count as hours and can be the last one, but nothing is learnt from them.
+    """
     hourly = alerts.allowlisted(hourly_location_aqi(spark, data_dir, cfg), common.areas(spark, data_dir))
-    hourly = hourly.filter(~F.isnan(F.col("aqi_avg"))).select("location", "hour", "aqi_avg")
+    hourly = hourly.select("location", "hour", "aqi_avg")
     counted = hourly.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("location")))
     enough = counted.filter(F.col("n") >= min_hours).drop("n")
     ship_package(spark)
-    return enough.groupBy("location").applyInPandas(forecast_location, OUT_SCHEMA)
+    found = enough.groupBy("location").applyInPandas(forecast_location, OUT_SCHEMA)
+    # Pandas hands NaN over as NULL.
+    nan = F.lit(float("nan"))
+    return found.select("location", "hour", *(F.coalesce(c, nan).alias(c) for c in ("forecast_aqi", "actual_aqi")))

@@ -1,8 +1,7 @@
 """Streaming jobs over the landed tables, run to completion (`availableNow`).
 
 Each job checkpoints under a fresh run folder and returns what it wrote.
-The readers pick the landed file of a table in `data_dir` by name; a
-landing folder with many files per table works the same way.
+A table in `data_dir` may be one file or a folder of part files.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ def scan_records_stream(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEF
                         out_dir: str | None = None) -> DataFrame:
     """Checkpointed stream of the readings topic, each record's value as text."""
     out = out_dir or run_dir(spark, "scan_records_stream")
-    jobs.scan_records(landed_records(spark, data_dir, cfg, glob="bus_records*.parquet"), out)
+    jobs.scan_records(landed_records(spark, data_dir, cfg), out)
     return spark.read.parquet(os.path.join(out, "records")).select("partition", "offset", "timestamp", "json")
 
 
@@ -36,7 +35,7 @@ def aqi_stream_monitor(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFA
     out = out_dir or run_dir(spark, "aqi_stream_monitor")
     s = settings or MonitorSettings(cfg=cfg)
     mon = Monitor(spark, out, common.areas(spark, data_dir), common.read_recipients(spark, data_dir), s)
-    mon.run(landed_records(spark, data_dir, s.cfg, glob="bus_records*.parquet"))
+    mon.run(landed_records(spark, data_dir, s.cfg))
     return mon.points_store()
 
 
@@ -53,7 +52,7 @@ def stream_register_forwarder(spark: SparkSession, data_dir: str, cfg: AqiConfig
                               out_dir: str | None = None) -> DataFrame:
     """The forwarder as a checkpointed stream over landed frame files."""
     out = out_dir or run_dir(spark, "stream_register_forwarder")
-    frames = stream_table(spark, data_dir, "register_frames", glob="register_frames*.parquet")
+    frames = stream_table(spark, data_dir, "register_frames")
     jobs.run_forwarder(frames, common.sites(spark, data_dir), out, cfg)
     back = spark.read.parquet(os.path.join(out, "messages")).drop("_part")
     return back.select("unit_id", "polled_s", "topic", "payload", "device_id", "location", "epoch_s",
@@ -64,6 +63,6 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str, cfg: AqiConfig =
                            out_dir: str | None = None) -> DataFrame:
     """Distinct topic messages from a stream, with first landing and copies."""
     out = out_dir or run_dir(spark, "stream_dedupe_messages")
-    msgs = stream_table(spark, data_dir, "sensor_messages", glob="sensor_messages*.parquet")
+    msgs = stream_table(spark, data_dir, "sensor_messages")
     jobs.run_message_dedupe(msgs, out)
     return jobs.final_messages(spark, out)

@@ -3,12 +3,14 @@
 Each table is one Parquet dataset named `<name>.parquet` under a data
 folder. Batch reads go through `spark.read.parquet`, so filters and
 column selections made later reach the scan. Streaming reads use the file
-source with an explicit schema over a landing folder in which new files
-appear; `pathGlobFilter` selects the files of one table.
+source with an explicit schema, over a table that is one file or a folder of
+part files, or over a landing folder in which new files appear.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -65,12 +67,15 @@ def stream_table(spark: SparkSession, landing_dir: str, name: str,
                  glob: str | None = None) -> DataFrame:
     """Streaming read of the files of table `name` as they land in `landing_dir`.
 
-    Files are matched by `glob` (default `<name>*.parquet`), so one landing
-    folder can hold several tables, and the archived table itself can be
-    replayed by pointing at its folder.
+    Without `glob`, everything at `<name>*.parquet` is read, single files as well
+    as folders of part files, so an archived table can be replayed from its data
+    folder. With `glob`, the files of `landing_dir` whose names match are read.
     """
-    reader = (spark.readStream.schema(STREAM_SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}*.parquet"))
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    else:
+        landing_dir = os.path.join(landing_dir, f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)

@@ -195,6 +195,6 @@ class Monitor:
         return _start(w, self.s.trigger)
 
     def points_store(self) -> DataFrame:
-        """The upserted points store: per key, the largest batch, then latest arrival."""
+        """The upserted points store: per key, the latest arrival, then the largest batch."""
         log = self.spark.read.parquet(self.path("points")).withColumn("batch_id", F.col("batch_id").cast("long"))
         return pt.latest_per_point(log).select(*pt.POINT_COLUMNS)

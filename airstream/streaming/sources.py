@@ -4,8 +4,9 @@ A live deployment reads the bus with the Kafka source
 (`readStream.format("kafka")`, topic subscription, `startingOffsets`
 earliest); that connector is optional, so the jobs also read archived
 records from a landing folder with the file source. Each
-(topic, partition, offset) is processed once: archive copies are dropped
-with a watermark-bounded deduplication, so its state stays bounded.
+(topic, partition, offset) is processed once, however late it lands. The state
+of that deduplication grows with the records; for a very large archive, remove
+the copies in a batch job first and read with `dedupe=False`.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.sources.tables import stream_table
 
-DEDUPE_DELAY = "10 minutes"
-
 
 def kafka_records(spark: SparkSession, servers: str, cfg: AqiConfig = DEFAULT_CONFIG,
                   starting_offsets: str = "earliest") -> DataFrame:
@@ -31,14 +30,12 @@ def landed_records(spark: SparkSession, landing_dir: str, cfg: AqiConfig = DEFAU
                    dedupe: bool = True) -> DataFrame:
     """Archived bus records of the readings topic as a stream.
 
-    With `dedupe`, each offset is kept once, with state bounded by a
-    watermark on the bus timestamp. A query may define only one watermark,
-    so a job that aggregates behind an event-time watermark reads with
-    `dedupe=False` and removes copies after its own watermark instead.
+    With `dedupe`, each offset is kept once and none is too late. A job that
+    aggregates behind an event-time watermark reads with `dedupe=False` and
+    removes copies behind that watermark instead.
     """
     recs = stream_table(spark, landing_dir, "bus_records", max_files_per_trigger, glob)
     recs = recs.filter(F.col("topic") == F.lit(cfg.readings_topic))
     if not dedupe:
         return recs
-    return (recs.withWatermark("timestamp", DEDUPE_DELAY)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    return recs.dropDuplicates(["topic", "partition", "offset"])

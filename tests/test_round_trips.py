@@ -52,14 +52,19 @@ def test_forecast_beats_previous_hour(spark, data_root):
     for scale in ("sf0.01", "sf0.1"):
         data = os.path.join(data_root, scale)
         got = {r.location: r for r in forecast.aqi_forecast_next_hour(spark, data).collect()}
-        hourly = analytics.hourly_location_aqi(spark, data).filter(~F.isnan("aqi_avg")).collect()
+        areas = spark.read.parquet(os.path.join(data, "alert_areas.parquet")).select("location")
+        hourly = analytics.hourly_location_aqi(spark, data).join(areas, "location", "left_semi").collect()
         series = {}
         for h in hourly:
             series.setdefault(h.location, []).append((h.hour, h.aqi_avg))
+        assert set(got) == {loc for loc, hours in series.items() if len(hours) >= 3}
         err_model, err_naive = [], []
         for loc, r in got.items():
             s = sorted(series[loc])
-            assert r.hour == s[-1][0] and math.isclose(r.actual_aqi, s[-1][1], rel_tol=1e-12)
+            assert r.hour == s[-1][0] and (math.isclose(r.actual_aqi, s[-1][1], rel_tol=1e-12)
+                                           or math.isnan(r.actual_aqi) and math.isnan(s[-1][1]))
+            if any(math.isnan(v) for v in (r.actual_aqi, r.forecast_aqi, s[-2][1])):
+                continue
             err_model.append(abs(r.forecast_aqi - r.actual_aqi))
             err_naive.append(abs(s[-2][1] - r.actual_aqi))
         assert got and sum(err_model) <= 1.1 * sum(err_naive)

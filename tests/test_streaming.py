@@ -155,7 +155,7 @@ def test_monitor_restart_keeps_the_store_exact(spark, out_dir):
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     want = pt.to_points(minute_averages(rd.scored_records(everything), with_arrival=True))
     same_rows(mon.points_store().collect(), want.collect())
-    ledger = spark.read.parquet(os.path.join(out_dir, "job", "ledger")).collect()
+    ledger = spark.read.parquet(os.path.join(out_dir, "job", "ledger")).orderBy("attempt_batch_id").collect()
     assert [r.digest_id for r in ledger if r.delivered] == list(range(1, len([r for r in ledger if r.delivered]) + 1))
 
 
@@ -166,3 +166,14 @@ def test_line_protocol_values_are_plain_decimals(spark):
     for v, t in zip(vals, got):
         assert float(t) == v
     assert "E" not in got[0] and "E" not in got[1] and "E" not in got[2]
+
+
+def test_late_files_and_folder_tables_lose_nothing(spark, out_dir):
+    """Made-up records: a later file holds bus times hours older; the table is a folder of part files."""
+    table = os.path.join(out_dir, "bus_records.parquet")
+    for i, seconds in enumerate([BASE + 7200, BASE + 7260, BASE, BASE + 7200]):
+        df = records(spark, [envelope("Quan1", seconds, 90, 90, 90)], bus_seconds=[seconds])
+        df.withColumn("offset", F.lit(i % 3).cast("long")).coalesce(1).write.mode("append").parquet(table)
+    jobs.scan_records(landed_records(spark, out_dir, max_files_per_trigger=1), out_dir)
+    got = spark.read.parquet(os.path.join(out_dir, "records")).select("offset").collect()
+    assert sorted(r.offset for r in got) == [0, 1, 2]
