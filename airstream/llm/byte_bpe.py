@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,7 +26,7 @@ from airstream.session import ship_package, table_path
 # Pieces that are encoded separately: English contractions, letters, numbers,
 # other characters (each with a leading space) and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT_PIECES = 400_000  # distinct short pieces that a task remembers
+KEPT_PIECES = 700_000  # distinct short pieces that a task remembers
 
 
 def read_ranks(path: str) -> bytes:
@@ -40,7 +41,8 @@ class Vocabulary:
         pairs = (line.split() for line in ranks.splitlines() if line.strip())
         self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = dict(zip(self.ids.values(), self.ids))
-        self.endings = {token[i:] for token in self.ids for i in range(len(token))}
+        # The id of every token, and -1 for what is only the end of one.
+        self.endings = {token[i:]: -1 for token in self.ids for i in range(1, len(token))} | self.ids
         self.apart_memo: dict[tuple[int, int], bool] = {}
 
     def merge(self, data: bytes) -> list[bytes]:
@@ -71,21 +73,27 @@ class PrefixEncoder:
         self.vocabulary, self.data, self.last = vocabulary, b"", [-1]
         self.append(data)
 
-    def last_token(self, end: int) -> int:
-        """The one valid last token of the first `end` bytes."""
-        ids, endings, start = self.vocabulary.ids, self.vocabulary.endings, end - 1
-        while start >= 0 and (token := self.data[start:end]) in endings:
-            found = ids.get(token)
-            if found is not None and self.vocabulary.apart(self.last[start], found):
-                return found
-            start -= 1
-        raise ValueError(f"no token for byte {self.data[end - 1]}")
+    def next_tokens(self) -> Iterator[int]:
+        """Add the one valid last token of each further prefix, and yield it."""
+        data, last, endings = self.data, self.last, self.vocabulary.endings
+        memo, apart = self.vocabulary.apart_memo, self.vocabulary.apart
+        for end in range(len(last), len(data) + 1):
+            start = end - 1
+            while True:
+                found = endings[data[start:end]]
+                if found >= 0:
+                    before = last[start]
+                    keeps = memo.get((before, found))
+                    if apart(before, found) if keeps is None else keeps:
+                        break
+                start -= 1
+            last.append(found)
+            yield found
 
     def append(self, more: bytes) -> None:
-        start = len(self.data)
         self.data += more
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self.last_token(end))
+        for _ in self.next_tokens():
+            pass
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put `new` in place of the bytes from start to end, encoding again only near the edit."""
@@ -93,8 +101,7 @@ class PrefixEncoder:
         self.data = self.data[:start] + new + self.data[end:]
         self.last = old[:start + 1]
         longest, same = max(map(len, self.vocabulary.ids)), 0
-        for at in range(start + 1, len(self.data) + 1):
-            self.last.append(self.last_token(at))
+        for at, _ in enumerate(self.next_tokens(), start + 1):
             # Once a longest token's length of prefixes agrees, all later ones do.
             same = same + 1 if at > start + len(new) and self.last[-1] == old[at - moved] else 0
             if same >= longest:
