@@ -155,8 +155,8 @@ def breach_sessions_stream(spark: SparkSession, data_dir: str, cfg: AqiConfig =
                            gap_s: int = 300) -> DataFrame:
     """Breaching readings of allowlisted locations grouped into sessions closed by `gap_s` quiet seconds.
 
-    Uses Spark's session windows, which merge sessions inside each task
-    before the shuffle, so a hot location sends partial sessions, not rows.
+    Uses Spark's session windows, whose shuffle is keyed by location: the
+    breaching readings of one location meet in one task.
     Spark also merges sessions that only touch, so the window gap is one
     microsecond short of `gap_s`: whole-second readings then join a session
     only when they come strictly less than `gap_s` after the previous one.
