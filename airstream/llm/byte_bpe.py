@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from airstream.session import ship_package, table_path
 # other characters (each with a leading space) and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KEPT_PIECES = 700_000  # distinct short pieces that a task remembers
+KEPT_PREFIXES = 500_000  # prefixes of short pieces that a task remembers before it starts afresh
+SHORT = 32  # characters of a short piece
 
 
 def read_ranks(path: str) -> bytes:
@@ -44,15 +47,19 @@ class Vocabulary:
         # The id of every token, and -1 for what is only the end of one.
         self.endings = {token[i:]: -1 for token in self.ids for i in range(1, len(token))} | self.ids
         self.apart_memo: dict[tuple[int, int], bool] = {}
+        self.last_memo: dict[bytes, int] = {b"": -1}
 
     def merge(self, data: bytes) -> list[bytes]:
         """Plain byte-pair merging, for strings of at most two tokens."""
+        rank_of, none = self.ids.get, len(self.ids) * 2
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ids.get(parts[i] + parts[i + 1], len(self.ids) * 2), i) for i in range(len(parts) - 1))
-            if rank == len(self.ids) * 2:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        ranks = [rank_of(data[i:i + 2], none) for i in range(len(data) - 1)]
+        while ranks and (rank := min(ranks)) < none:
+            at = ranks.index(rank)
+            parts[at:at + 2] = [self.tokens[rank]]
+            del ranks[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[i] = rank_of(parts[i] + parts[i + 1], none)
         return parts
 
     def apart(self, left: int, right: int) -> bool:
@@ -65,6 +72,26 @@ class Vocabulary:
                 self.apart_memo[left, right] = known
         return known
 
+    def last_token(self, prefix: bytes) -> int:
+        """The one valid last token of a short byte string; -1 for an empty one.
+
+        Strings that begin alike share the prefixes found so far. The longest
+        candidate is tried first, so most prefixes inside tokens are never needed.
+        """
+        known = self.last_memo.get(prefix)
+        if known is not None:
+            return known
+        candidates, start = [], len(prefix) - 1
+        while start >= 0 and (found := self.endings.get(prefix[start:])) is not None:
+            if found >= 0:
+                candidates.append((start, found))
+            start -= 1
+        token = next(found for start, found in reversed(candidates) if self.apart(self.last_token(prefix[:start]), found))
+        if len(self.last_memo) >= KEPT_PREFIXES:
+            self.last_memo = {b"": -1}
+        self.last_memo[prefix] = token
+        return token
+
 
 class PrefixEncoder:
     """The encoding of a byte string, kept up to date through appends and edits."""
@@ -122,12 +149,20 @@ class TextEncoder(dict):
     def __init__(self, vocabulary: Vocabulary, split: str = SPLIT):
         super().__init__()
         self.vocabulary, self.pattern = vocabulary, regex.compile(split)
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = PrefixEncoder(self.vocabulary, piece.encode()).ids()
-        if len(piece) <= 32 and len(self) < KEPT_PIECES:
-            self[piece] = ids
-        return ids
+        self.token_bytes = pa.array([vocabulary.tokens.get(i) for i in range(max(vocabulary.tokens) + 1)], pa.binary())
+
+    def __missing__(self, piece: str) -> Sequence[int]:
+        data = piece.encode()
+        if len(piece) > SHORT:
+            return PrefixEncoder(self.vocabulary, data).ids()
+        ids = []
+        while data:
+            ids.append(self.vocabulary.last_token(data))
+            data = data[:-len(self.vocabulary.tokens[ids[-1]])]
+        found = tuple(reversed(ids))
+        if len(self) < KEPT_PIECES:
+            self[piece] = found
+        return found
 
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.__getitem__, self.pattern.findall(text))))
@@ -161,9 +196,10 @@ def decode(ids: str | Column, spark: SparkSession, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def text(rows: pa.Array) -> pa.Array:
-        tokens = text_encoder(shared.value).vocabulary.tokens
-        return pa.array([None if not row.is_valid else b"".join(map(tokens.__getitem__, row.values.to_pylist()))
-                         for row in rows], pa.binary())
+        tokens = text_encoder(shared.value).token_bytes.take(rows.flatten())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), b"")
+        return pc.if_else(rows.is_valid(), joined, pa.scalar(None, pa.binary()))
 
     return text(ids)
 
