@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.functions.envelope import READING_MEASURES
 from airstream.functions.scoring import bucket_of_timestamp
-from airstream.operators.minutes import grouped_with_arrival, means_from_sums
+from airstream.operators.minutes import grouped_with_arrival, means_from_sums, sum_aggs
 
 CHANGELOG_COLUMNS = ["batch_id", "location", "minute", "aqi_avg", *[f"{c}_avg" for c in READING_MEASURES],
                      "sample_count"]
@@ -29,20 +29,23 @@ def with_batch(df: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     return df.withColumn("batch_id", bucket_of_timestamp(F.col("timestamp"), cfg.batch_s))
 
 
-def minute_changelog(scored_batched: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
+def minute_changelog(scored_batched: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG,
+                     with_arrival: bool = False) -> DataFrame:
     """Per batch, the running means of each (location, minute) the batch touched.
 
-    Also returns `latest`, the arrival key of the batch's last record of
+    With `with_arrival`, also returns `latest`, the arrival key of the batch's last record of
     the group, for groups that can collide on a point tag (NULL otherwise).
     """
-    per_batch = grouped_with_arrival(scored_batched, ["location", "minute", "batch_id"], cfg)
+    keys, arrival = ["location", "minute", "batch_id"], ["latest"] if with_arrival else []
+    per_batch = (grouped_with_arrival(scored_batched, keys, cfg) if with_arrival
+                 else scored_batched.groupBy(*keys).agg(*sum_aggs(), F.count(F.lit(1)).alias("n")))
     w = (Window.partitionBy("location", "minute").orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     additive = [c for c in per_batch.columns if c.endswith("_sum") or c.endswith("_n")] + ["n"]
-    running = per_batch.select("batch_id", "location", "minute", "latest",
+    running = per_batch.select("batch_id", "location", "minute", *arrival,
                                *[F.sum(c).over(w).alias(c) for c in additive])
     return running.select("batch_id", "location", "minute", *means_from_sums(),
-                          F.col("n").alias("sample_count"), "latest")
+                          F.col("n").alias("sample_count"), *arrival)
 
 
 def batch_watermarks(scored_batched: DataFrame, delay_s: int) -> DataFrame:

@@ -79,16 +79,11 @@ def sends(attempt_rows: DataFrame) -> DataFrame:
 def covered_breaches(breach_log: DataFrame, send_rows: DataFrame) -> DataFrame:
     """Breach log rows tagged with the digest that delivered them.
 
-    A breach added at batch b belongs to the first delivery at or after b.
-    The mapping is built per batch id (bounded by the number of ticks),
-    then joined to the breach log on batch_id.
+    A digest delivers every breach from its first pending batch to the batch
+    that sent it, so it is spread over these batch ids and joined on equality.
     """
-    batches = breach_log.select("batch_id").distinct()
-    spans = send_rows.select("digest_id", F.col("batch_id").alias("through_batch_id"),
-                             F.coalesce(F.col("after_batch_id"), F.lit(-1).cast("long")).alias("after_batch_id"))
-    cover = batches.join(spans, (batches.batch_id > spans.after_batch_id)
-                         & (batches.batch_id <= spans.through_batch_id), "inner").select("batch_id", "digest_id")
-    return breach_log.join(cover, "batch_id", "inner")
+    cover = send_rows.select("digest_id", F.explode(F.sequence("first_batch_id", "batch_id")).alias("batch_id"))
+    return breach_log.join(cover, "batch_id")
 
 
 def latest_per_location(covered: DataFrame) -> DataFrame:

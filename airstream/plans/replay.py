@@ -28,9 +28,10 @@ def scored_batches(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_
     return cl.with_batch(common.scored(spark, data_dir, cfg), cfg)
 
 
-def changelog_rows(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Changelog with the arrival key of each group (`latest`)."""
-    return cl.minute_changelog(scored_batches(spark, data_dir, cfg), cfg)
+def changelog_rows(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
+                   with_arrival: bool = False) -> DataFrame:
+    """Changelog, for points also with the arrival key of each group (`latest`)."""
+    return cl.minute_changelog(scored_batches(spark, data_dir, cfg), cfg, with_arrival)
 
 
 def minute_update_changelog(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -51,7 +52,7 @@ def minute_report_top20(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEF
 
 def point_changelog(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Points each batch submits (before upsert), with batch_id and arrival key."""
-    log = changelog_rows(spark, data_dir, cfg)
+    log = changelog_rows(spark, data_dir, cfg, with_arrival=True)
     return log.select("batch_id", *pt.point_values(cfg), "latest")
 
 
