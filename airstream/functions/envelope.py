@@ -3,8 +3,9 @@
 An envelope is `{"fields": {<name>: number, ...}, "name": ..., "tags":
 {<name>: string, ...}, "timestamp": <receive seconds>}`. Parsing uses
 `from_json` against a fixed schema: a value that is not a JSON object
-gives NULL members, a non-numeric member of `fields` nulls the whole map,
-a quoted or fractional top-level timestamp is NULL, bare NaN stays NaN.
+gives NULL members, a non-numeric member of `fields` (a quoted "NaN" too)
+nulls the whole map, a quoted or fractional top-level timestamp is NULL,
+bare NaN stays NaN.
 """
 
 from __future__ import annotations
@@ -35,9 +36,15 @@ READING_MEASURES = ["pm2_5", "pm10", "no2", "co2", "temperature", "humidity"]
 TAG_KEYS = ["location", "device_id"]
 
 
-def parse_envelope(json_text: Column) -> Column:
-    """Struct<fields, tags, timestamp> of a JSON envelope (permissive)."""
-    return F.from_json(json_text, ENVELOPE_SCHEMA)
+# A quoted NaN or infinity among the members of `fields`, which the parser would take for a number.
+QUOTED_NON_FINITE = r'("fields"\s*:\s*\{[^{}]*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+
+
+def envelope_text(value: Column) -> Column:
+    """Text of a record value, in which quoted non-finite fields no longer pass for numbers."""
+    text = value.cast("string")
+    suspect = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
+    return F.when(suspect, F.regexp_replace(text, QUOTED_NON_FINITE, '$1"text"')).otherwise(text)
 
 
 def envelope_columns(env: Column) -> list[Column]:
@@ -51,9 +58,3 @@ def envelope_columns(env: Column) -> list[Column]:
     ]
     cols += [F.try_element_at(fields, F.lit(WIRE_NAME[c])).alias(c) for c in READING_MEASURES]
     return cols
-
-
-def is_json_object(json_text: Column) -> Column:
-    """True when the text is a JSON object, read with the same parser as the
-    envelope (bare NaN and infinities allowed)."""
-    return F.coalesce(F.from_json(json_text, "MAP<STRING, STRING>").isNotNull(), F.lit(False))

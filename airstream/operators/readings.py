@@ -10,16 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airstream.config import AqiConfig, DEFAULT_CONFIG
-from airstream.functions.envelope import (
-    READING_MEASURES,
-    envelope_columns,
-    is_json_object,
-    parse_envelope,
-)
+from airstream.functions.envelope import ENVELOPE_SCHEMA, READING_MEASURES, envelope_columns, envelope_text
 from airstream.functions.scoring import aqi, floor_to
-from airstream.operators.parsing import parse_once
+from airstream.operators.parsing import only_object, parse_once, parsed_list
 
 READING_COLUMNS = ["partition", "offset", "device_id", "location", "epoch_s", *READING_MEASURES]
 
@@ -31,7 +27,7 @@ def readings_topic(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataF
 
 def decode_envelopes(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Parse each record value once and lift tags, fields and event time to columns."""
-    parsed = parse_once(records, keep, parse_envelope(F.col("value").cast("string")), "env")
+    parsed = parse_once(records, keep, envelope_text(F.col("value")), ENVELOPE_SCHEMA, "env")
     return parsed.select(*keep, *envelope_columns(F.col("env")))
 
 
@@ -91,16 +87,17 @@ def quarantine(records: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame
     JSON object, so it is kept without the second (object) parse that
     only rejected records need.
     """
-    text = F.col("value").cast("string")
-    base = records.select("topic", "partition", "offset", "value", text.alias("raw"),
-                          parse_envelope(text).alias("env"))
-    cols = base.select("topic", "partition", "offset", "value", "raw", "env", *envelope_columns(F.col("env")))
+    base = parse_once(records, ("topic", "partition", "offset", "value"), envelope_text(F.col("value")),
+                      ENVELOPE_SCHEMA, "env")
+    cols = base.select("topic", "partition", "offset", "value", F.col("value").cast("string").alias("raw"), "env",
+                       *envelope_columns(F.col("env")))
+    members = only_object(parsed_list(F.col("raw"), T.MapType(T.StringType(), T.StringType())))
     reason = (F.when(F.col("topic") != F.lit(cfg.readings_topic), F.lit("other_topic"))
               .when(F.col("value").isNull(), F.lit("tombstone"))
               .when(complete(cols), F.lit(None).cast("string"))
-              .when(~is_json_object(F.col("raw")), F.lit("bad_json"))
+              .when(members.isNull(), F.lit("bad_json"))
               .when(F.col("env.fields").isNull()
-                    & F.get_json_object(F.col("raw"), "$.fields").isNotNull(), F.lit("bad_fields"))
+                    & F.try_element_at(members, F.lit("fields")).isNotNull(), F.lit("bad_fields"))
               .when(F.col("pm2_5").isNull() | F.col("pm10").isNull() | F.col("no2").isNull(),
                     F.lit("no_pollutant"))
               .when(F.col("epoch_s").isNull(), F.lit("no_time")))

@@ -201,11 +201,11 @@ def sensor_clock_skew(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAU
     archived readings record once; approximate median and p95 come from
     mergeable sketches, so a busy device is summarised map-side.
     """
-    from airstream.functions.envelope import parse_envelope
+    from airstream.functions.envelope import ENVELOPE_SCHEMA, envelope_text
     from airstream.operators.parsing import parse_once
 
     recs = rd.readings_topic(common.records(spark, data_dir), cfg)
-    env = parse_once(recs, ("partition", "offset"), parse_envelope(F.col("value").cast("string")), "e")
+    env = parse_once(recs, ("partition", "offset"), envelope_text(F.col("value")), ENVELOPE_SCHEMA, "e")
     rows = env.select("partition", "offset", F.try_element_at(F.col("e.tags"), F.lit("device_id")).alias("device_id"),
                       (F.col("e.timestamp") - F.try_element_at(F.col("e.fields"), F.lit("timestamp"))).alias("skew_s"))
     rows = rows.filter(F.col("skew_s").isNotNull() & ~F.isnan(F.col("skew_s"))).distinct()

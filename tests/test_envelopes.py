@@ -36,6 +36,9 @@ def test_malformed_envelopes(spark):
         good.replace(f'"timestamp": {T0}}}', f'"timestamp": {T0}.5}}'),
         good.replace('"PM10": 100', '"PM10": NaN'),
         '[{"fields": {}}]',
+        good.replace('"PM10": 100', '"PM10": "NaN"'),
+        good + " trailing",
+        good + "," + good,
     ]
     d = _decode(spark, vals)
     assert all(getattr(d[0], c) is None for c in ("location", "epoch_s", "pm2_5"))
@@ -45,18 +48,22 @@ def test_malformed_envelopes(spark):
     assert d[4].epoch_s is None and d[5].epoch_s is None
     assert math.isnan(d[6].pm10)
     assert d[7].location is None and d[7].pm2_5 is None
+    assert d[8].pm2_5 is None and d[8].pm10 is None and d[8].location == "Quan1"
+    assert all(d[i].location is None and d[i].pm2_5 is None for i in (9, 10))
 
 
 def test_quarantine_reasons_cover_every_record(spark):
     good = envelope("Quan1", T0, 50, 100, 50, 400)
     vals = [good, None, "{broken", good.replace('"NO2": 50', '"NO2": "50"'),
-            good.replace('"PM2.5": 50, ', ""), good.replace(f'"timestamp": {T0}}}', '"timestamp": null}')]
+            good.replace('"PM2.5": 50, ', ""), good.replace(f'"timestamp": {T0}}}', '"timestamp": null}'),
+            good.replace('"NO2": 50', '"NO2": "50"').replace('"PM10": 100', '"PM10": NaN'), good + " x"]
     recs = records(spark, vals).unionByName(records(spark, [good], topic="device_status"))
     q = {(r.topic, r.offset): r for r in rd.quarantine(recs).collect()}
     reasons = {k: r.reason for k, r in q.items()}
     assert reasons == {("airquality_raw", 0): None, ("airquality_raw", 1): "tombstone",
                        ("airquality_raw", 2): "bad_json", ("airquality_raw", 3): "bad_fields",
                        ("airquality_raw", 4): "no_pollutant", ("airquality_raw", 5): "no_time",
+                       ("airquality_raw", 6): "bad_fields", ("airquality_raw", 7): "bad_json",
                        ("device_status", 0): "other_topic"}
     assert q[("airquality_raw", 0)].location == "Quan1" and q[("airquality_raw", 0)].raw is None
     assert q[("airquality_raw", 2)].raw == "{broken"
