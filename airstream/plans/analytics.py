@@ -90,12 +90,17 @@ def pollutant_correlation(spark: SparkSession, data_dir: str, cfg: AqiConfig = D
 
 
 def location_rollup_sets(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Mean, max and readings by (location, hour), location, hour and overall in one aggregate."""
+    """Mean, max and readings by (location, hour), location, hour and overall.
+
+    Readings are summed per location and hour first; only these sums are rolled up.
+    """
     s = (common.scored(spark, data_dir, cfg, narrow=True).filter(~F.isnan(F.col("aqi")))
          .withColumn("hour", floor_to(F.col("epoch_s"), 3600)))
-    g = s.cube("location", "hour").agg(
-        F.grouping_id().alias("gid"), F.avg("aqi").alias("aqi_avg"), F.max("aqi").alias("max_aqi"),
-        F.count(F.lit(1)).alias("samples"))
+    hours = s.groupBy("location", "hour").agg(
+        F.sum("aqi").alias("total"), F.max("aqi").alias("peak"), F.count(F.lit(1)).alias("n"))
+    g = hours.cube("location", "hour").agg(
+        F.grouping_id().alias("gid"), (F.sum("total") / F.sum("n")).alias("aqi_avg"), F.max("peak").alias("max_aqi"),
+        F.sum("n").alias("samples"))
     level = (F.when(F.col("gid") == 0, F.lit("location_hour")).when(F.col("gid") == 1, F.lit("location"))
              .when(F.col("gid") == 2, F.lit("hour")).otherwise(F.lit("total")))
     return g.select(level.alias("level"), "location", "hour", "aqi_avg", "max_aqi", "samples")
@@ -155,17 +160,19 @@ def breach_sessions_stream(spark: SparkSession, data_dir: str, cfg: AqiConfig =
                            gap_s: int = 300) -> DataFrame:
     """Breaching readings of allowlisted locations grouped into sessions closed by `gap_s` quiet seconds.
 
-    Uses Spark's session windows, whose shuffle is keyed by location: the
-    breaching readings of one location meet in one task.
+    Readings are first combined per location and second, which spreads a busy
+    location over all tasks. Session windows then see at most one row for each
+    second of a location, however many sensors report there.
     Spark also merges sessions that only touch, so the window gap is one
     microsecond short of `gap_s`: whole-second readings then join a session
     only when they come strictly less than `gap_s` after the previous one.
     """
     hot = common.scored(spark, data_dir, cfg, narrow=True).filter(is_breach(F.col("aqi"), cfg))
     s = alerts.allowlisted(hot, common.areas(spark, data_dir))
-    g = (s.withColumn("ts", F.timestamp_seconds(F.col("epoch_s")))
+    seconds = s.groupBy("location", "epoch_s").agg(F.count(F.lit(1)).alias("n"), F.max("aqi").alias("aqi"))
+    g = (seconds.withColumn("ts", F.timestamp_seconds(F.col("epoch_s")))
          .groupBy("location", F.session_window("ts", f"{gap_s * 1_000_000 - 1} microseconds").alias("sw"))
-         .agg(F.count(F.lit(1)).alias("readings"), F.max("aqi").alias("max_aqi"),
+         .agg(F.sum("n").alias("readings"), F.max("aqi").alias("max_aqi"),
               F.max(F.col("aqi") > F.lit(cfg.danger)).alias("danger"),
               F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")))
     return g.select("location", F.col("first_s").alias("session_start"),
@@ -173,13 +180,17 @@ def breach_sessions_stream(spark: SparkSession, data_dir: str, cfg: AqiConfig =
 
 
 def sliding_window_aqi(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Mean and max index over 15-minute windows sliding every 5 minutes, per location."""
+    """Mean and max index over 15-minute windows sliding every 5 minutes, per location.
+
+    Readings are summed per 5 minutes first; each of these sums enters three windows.
+    """
     s = common.scored(spark, data_dir, cfg, narrow=True)
-    starts = F.array(*[floor_to(F.col("epoch_s"), 300) - F.lit(k * 300) for k in range(3)])
-    e = s.select("location", "aqi", F.explode(starts).alias("window_start"))
-    g = e.groupBy("location", "window_start").agg(
-        F.avg("aqi").alias("aqi_avg"), F.max(F.when(~F.isnan(F.col("aqi")), F.col("aqi"))).alias("max_aqi"),
-        F.count(F.lit(1)).alias("samples"))
+    steps = s.groupBy("location", floor_to(F.col("epoch_s"), 300).alias("step")).agg(
+        F.sum("aqi").alias("total"), F.max(F.when(~F.isnan(F.col("aqi")), F.col("aqi"))).alias("peak"),
+        F.count(F.lit(1)).alias("n"))
+    starts = F.array(*[F.col("step") - F.lit(k * 300) for k in range(3)])
+    g = steps.withColumn("window_start", F.explode(starts)).groupBy("location", "window_start").agg(
+        (F.sum("total") / F.sum("n")).alias("aqi_avg"), F.max("peak").alias("max_aqi"), F.sum("n").alias("samples"))
     return g.select("location", "window_start", (F.col("window_start") + 900).alias("window_end"),
                     "aqi_avg", "max_aqi", "samples")
 
