@@ -7,6 +7,8 @@ task, never the readings themselves.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,10 @@ AVG_COLUMNS = ["aqi_avg"] + [f"{c}_avg" for c in READING_MEASURES]
 MINUTE_COLUMNS = ["location", "minute", *AVG_COLUMNS, "sample_count"]
 
 
-# Partition and offset of a record packed into one long: partition * 2^40 + offset
-# (offsets stay below 2^40 per partition), so (ts, q) orders records by arrival.
-OFFSET_BITS = 40
-
-
 def record_position() -> Column:
-    return F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")
+    """Partition and offset in one number, partition * 10^19 + offset, which holds any 64-bit offset."""
+    return (F.col("partition").cast("decimal(10,0)") * F.lit(Decimal(10**19))
+            + F.col("offset").cast("decimal(19,0)"))
 
 
 def arrival_key() -> Column:

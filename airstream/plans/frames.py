@@ -35,8 +35,9 @@ def device_topic_names(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFA
 
 def write_by_location(df: DataFrame, path: str, column: str = "location") -> None:
     """Write one folder per location; the partition key is a copy, so the text
-    (empty, blanks, case) survives the round trip in the data column."""
-    df.withColumn("_part", F.col(column)).write.partitionBy("_part").parquet(path)
+    (empty, blanks, case) survives the round trip in the data column. Rows are
+    gathered by location first, a large one in several tasks, so files stay few."""
+    df.withColumn("_part", F.col(column)).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
 
 
 def read_by_location(spark: SparkSession, path: str) -> DataFrame:

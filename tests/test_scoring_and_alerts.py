@@ -75,3 +75,11 @@ def test_archive_copies_count_once(spark):
     recs = records(spark, G1)
     doubled = recs.unionByName(recs.filter(F.col("offset") < 3))
     assert rd.scored_records(doubled).count() == rd.scored_records(recs).count() == 6
+
+
+def test_record_position_orders_any_offset(spark):
+    from airstream.operators.minutes import record_position
+
+    rows = [(0, 2**63 - 1), (1, 0), (0, 2**40 + 1), (1, 2**62), (2**31 - 1, 2**63 - 1)]
+    df = spark.createDataFrame(rows, "partition INT, offset BIGINT")
+    assert [(r.partition, r.offset) for r in df.orderBy(record_position()).collect()] == sorted(rows)
