@@ -27,6 +27,7 @@ EDITS = 0.05               # edits allowed, as a share of an item's length
 BLOCK_CHARS = 4_000_000    # benchmark characters matched in one pass over the documents
 WINDOW = CHUNK // 2        # characters of a text searched at a time
 MAP_BITS = 22
+OUTSIDE = 0xFFFFFFFF       # stands before and after a text; equals no character
 LEAK = "item_id long, start long, end long, edits int"
 
 
@@ -45,21 +46,22 @@ def gram_hashes(chars: np.ndarray) -> np.ndarray:
     return mix((sums[Q:] - sums[:n]) * INVERSE[:n])
 
 
-def fewest_edits(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
-    """Edits that turn `item` into its best substring of `region`, and where that ends.
+def fewest_edits(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
+    """Edits that turn `item` into its best substring of `region`, and where that starts and ends.
 
     The table runs over the diagonals of the region only, one numpy row for each
-    character of the item.
+    character of the item. An entry is edits * width + the diagonal it started on.
     """
     width = len(region) - len(item) + 1
-    step = np.arange(width)
-    cost = np.zeros(width, dtype=np.int64)
+    step = np.arange(width) * width
+    cost = np.arange(width)
     for i, char in enumerate(item):
-        change = cost + (region[i:i + width] != char)
-        change[:-1] = np.minimum(change[:-1], cost[1:] + 1)
+        change = cost + (region[i:i + width] != char) * width
+        change[:-1] = np.minimum(change[:-1], cost[1:] + width)
         cost = np.minimum.accumulate(change - step) + step
     best = int(cost.argmin())
-    return int(cost[best]), best + len(item)
+    edits, start = divmod(int(cost[best]), width)
+    return edits, start, best + len(item)
 
 
 @dataclass
@@ -110,16 +112,15 @@ class Benchmark:
         for first in range(0, max(1, len(chars)), WINDOW):
             part = chars[first:first + WINDOW + self.longest]
             for i, low, high in self.candidates(part):
-                start = max(0, low - int(self.budget[i]))
-                region = part[start:high + int(self.size[i] + self.budget[i]) + 1]
-                if len(region) < self.size[i]:  # an item cut short at the end of the text
-                    region = np.concatenate([region, np.zeros(int(self.size[i]) - len(region), np.uint32)])
-                edits, end = fewest_edits(self.items[i], region)
+                # Missing characters shift the diagonal past the ends of a text, so the region may go beyond them.
+                start, stop = first + low - int(self.budget[i]), first + high + int(self.size[i] + self.budget[i]) + 1
+                region = np.pad(chars[max(0, start):stop], (max(0, -start), max(0, stop - len(chars))), constant_values=OUTSIDE)
+                edits, begin, end = fewest_edits(self.items[i], region)
                 if edits <= self.budget[i]:
-                    end += first + start
-                    best[i] = min(best.get(i, (edits, end)), (edits, end))
-        return [{"item_id": self.ids[i], "start": max(0, end - int(self.size[i])), "end": end, "edits": edits}
-                for i, (edits, end) in sorted(best.items())]
+                    place = edits, max(0, start + begin), min(len(chars), start + end)
+                    best[i] = min(best.get(i, place), place)
+        return [{"item_id": self.ids[i], "start": start, "end": end, "edits": edits}
+                for i, (edits, start, end) in sorted(best.items())]
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:

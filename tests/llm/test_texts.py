@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airstream.llm.byte_bpe import SPLIT, PrefixEncoder, TextEncoder, Vocabulary, read_ranks, token_digests
-from airstream.llm.decontamination import contaminated_passages
+from airstream.llm.decontamination import Benchmark, characters, contaminated_passages
 from airstream.llm.page_text import main_text
 from airstream.llm.personal_data import personal_spans, redacted
 
@@ -80,3 +80,16 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     got = {(r.doc_id, r.item_id): r.edits for r in contaminated_passages(docs, benchmark).collect()}
     assert set(got) == {(1, 7), (2, 7)} and got[1, 7] == 0 and 0 < got[2, 7] <= 3
     assert contaminated_passages(docs, benchmark.limit(0)).count() == contaminated_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_missing_character_is_found_at_the_ends_of_a_text():
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmno") for _ in range(n))
+    item, rest = letters(100), letters(200)
+    benchmark = Benchmark([7], [characters(item)])
+    for cut in (0, 3, 50, 97, 99):
+        copy = item[:cut] + item[cut + 1:]
+        for text, at in ((copy, 0), (copy + " " + rest, 0), (rest + " " + copy, 201)):
+            (leak,) = benchmark.leaks(text)
+            assert leak["edits"] == 1 and abs(leak["start"] - at) <= 1 and abs(leak["end"] - at - 99) <= 1
+            assert 0 <= leak["start"] < leak["end"] <= len(text)
