@@ -5,11 +5,13 @@ its q-grams with the place where it occurs, all within k + 1 neighbouring
 diagonals (place in the text minus place in the item). Shared q-grams are
 therefore counted in overlapping bands of diagonals; bands that reach the bound
 are verified by a banded alignment. A text costs a few numpy passes, whatever the
-number of items; only q-grams of the benchmark are looked at further.
+number of items; only q-grams of the benchmark are looked at further. Items
+shorter than a q-gram are looked up as they are wherever a word starts or ends.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +29,7 @@ EDITS = 0.05               # edits allowed, as a share of an item's length
 BLOCK_CHARS = 4_000_000    # benchmark characters matched in one pass over the documents
 WINDOW = CHUNK // 2        # characters of a text searched at a time
 MAP_BITS = 22
+START = re.compile(r"\b\w|[^\w\s]")  # where a short item can start
 OUTSIDE = 0xFFFFFFFF       # stands before and after a text; equals no character
 LEAK = "item_id long, start long, end long, edits int"
 
@@ -36,6 +39,17 @@ def characters(text: str) -> np.ndarray:
     return np.frombuffer(" ".join(text.lower().split()).encode("utf-32-le"), dtype=np.uint32)
 
 
+def short_places(text: str, items: dict[str, list[int]]) -> Iterator[tuple[int, int, int]]:
+    """(item, start, end) of short items in a normalised text that neither start nor end inside a word."""
+    sizes = sorted({len(item) for item in items})
+    for match in START.finditer(text):
+        start = match.start()
+        for end in (start + size for size in sizes):
+            found = items.get(text[start:end])
+            if found and not (text[end - 1].isalnum() and text[end:end + 1].isalnum()):
+                yield from ((i, start, end) for i in found)
+
+
 def gram_hashes(chars: np.ndarray) -> np.ndarray:
     """Hash of the q-gram at every place (at most CHUNK characters)."""
     n = len(chars) - Q + 1
@@ -84,6 +98,9 @@ class Benchmark:
         self.size = size
         self.budget = np.maximum(0, np.minimum((EDITS * size).astype(np.int64), (size - Q) // Q))
         self.needed = size - Q + 1 - self.budget * Q
+        self.short: dict[str, list[int]] = {}
+        for i in np.flatnonzero(size < Q).tolist():
+            self.short.setdefault(self.items[i].tobytes().decode("utf-32-le"), []).append(i)
         self.longest = int((size + self.budget).max()) if len(size) else 0
 
     def candidates(self, chars: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -119,20 +136,20 @@ class Benchmark:
                 if edits <= self.budget[i]:
                     place = edits, max(0, start + begin), min(len(chars), start + end)
                     best[i] = min(best.get(i, place), place)
+        if self.short:
+            for i, start, end in short_places(chars.tobytes().decode("utf-32-le"), self.short):
+                best.setdefault(i, (0, start, end))
         return [{"item_id": self.ids[i], "start": start, "end": end, "edits": edits}
                 for i, (edits, start, end) in sorted(best.items())]
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
-    """The benchmark (item_id, text) in blocks of bounded size.
-
-    Items shorter than a q-gram prove nothing and are left out, as are null ones.
-    """
+    """The benchmark (item_id, text) in blocks of bounded size, without null and blank items."""
     ids, items, size = [], [], 0
     rows = benchmark.select("item_id", "text").filter("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     for item_id, text in rows.orderBy("item_id", "text").toLocalIterator():
         chars = characters(text)
-        if len(chars) < Q:
+        if not len(chars):
             continue
         ids.append(item_id)
         items.append(chars)

@@ -93,3 +93,10 @@ def test_a_missing_character_is_found_at_the_ends_of_a_text():
             (leak,) = benchmark.leaks(text)
             assert leak["edits"] == 1 and abs(leak["start"] - at) <= 1 and abs(leak["end"] - at - 99) <= 1
             assert 0 <= leak["start"] < leak["end"] <= len(text)
+
+
+def test_short_items_are_found_as_whole_words():
+    benchmark = Benchmark([1, 2, 3, 4], [characters(x) for x in ("New York", "york city", "3+4=7", "a much longer item of the benchmark")])
+    found = lambda text: [(x["item_id"], x["start"], x["end"], x["edits"]) for x in benchmark.leaks(text)]
+    assert found("In new\n York City (3+4=7).") == [(1, 3, 11, 0), (2, 7, 16, 0), (3, 18, 23, 0)]
+    assert found("new yorker, anew york, 13+4=7") == found("") == found(None) == []
