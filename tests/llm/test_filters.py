@@ -64,3 +64,14 @@ def test_licence_statements(spark):
     # The first line of text 5 fits both versions; such a tie goes to the first by name.
     assert set(got) == {(1, "Apache-2.0"), (5, "GPL-2.0"), (5, "GPL-3.0"), (6, "MIT")} and got.count((6, "MIT")) == 2
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+def test_licence_statements_that_share_their_line(spark):
+    texts = ["Copyright 2020 Acme. All rights reserved.", "A story about rights and a long walk home. It ends well. Licensed under CC BY 4.0.",
+             "Some words, then this work is licensed under\nthe GNU General Public License, version 3. And more words follow here.",
+             "This text is licensed under CC BY 4.0.\n\nThe end", "They have a license to sail, and all rights to the boat."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.licence, r.passage) for r in scan_licences(docs).collect())
+    assert got == [(0, "proprietary", "all rights reserved"), (1, "CC-BY-4.0", "licensed under cc by 4 0"),
+                   (2, "GPL-3.0", "this work is licensed under the gnu general public license version 3"),
+                   (3, "CC-BY-4.0", "this text is licensed under cc by 4 0")]
