@@ -75,3 +75,12 @@ def test_licence_statements_that_share_their_line(spark):
     assert got == [(0, "proprietary", "all rights reserved"), (1, "CC-BY-4.0", "licensed under cc by 4 0"),
                    (2, "GPL-3.0", "this work is licensed under the gnu general public license version 3"),
                    (3, "CC-BY-4.0", "this text is licensed under cc by 4 0")]
+
+
+def test_notices_of_the_gnu_licences_are_told_apart(spark):
+    notice = ("This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
+              "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    kinds = {"GPL-2.0": ("program", "General", "2"), "GPL-3.0": ("program", "General", "3"), "LGPL-2.1": ("library", "Lesser General", "2.1"),
+             "LGPL-3.0": ("library", "Lesser General", "3"), "AGPL-3.0": ("program", "Affero General", "3")}
+    docs = spark.createDataFrame([(i, notice.format(*parts)) for i, parts in enumerate(kinds.values())], "doc_id long, text string")
+    assert [r.licence for r in scan_licences(docs).orderBy("doc_id").collect()] == list(kinds)
