@@ -1,8 +1,9 @@
 """Personal data in texts: fixed patterns, and further spans by weak supervision.
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow fixed
-patterns with checks. Other numbers and codes (candidates) are judged without
-hand-made labels: a pattern, a word list and the context each vote; expectation
+patterns with checks. Other numbers and codes (candidates) are long codes, codes
+grouped by spaces, and whatever follows a word that announces a private value. They
+are judged without hand-made labels: a pattern, a word list and the context each vote; expectation
 maximisation over the counts of all vote combinations in the corpus estimates how
 far each voter can be trusted; the resulting probabilities train a logistic
 regression over the votes and the look of the span, which decides.
@@ -31,12 +32,19 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 BASE = ("email", "ip", "card", "phone")
 
-# Candidates for the trained part: codes with a digit, and grouped numbers.
+# Candidates for the trained part: long codes with a digit; SHORT has the others.
 CODE = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"
 CONTEXT_CHARS = 24
 # Words that announce a private number or code.
 PRIVATE_WORDS = ("password passwd pwd passcode pin secret token apikey api_key key credential login account iban passport "
                  "ssn social-security licence-number insurance tax-id kennwort passwort contraseña clave mot-de-passe")
+# Such a word with what may stand between it and the value, as in "passport number: ".
+ANNOUNCED = (r"(?i:(?<![\p{L}\p{N}])(?:" + "|".join(PRIVATE_WORDS.replace("-", r"[\x20-]").split())
+             + r")(?![\p{L}\p{N}])(?:\x20(?:number|code|no|nr|is|was|ist|est|es)\b\.?)*+[\s:=\"'#]*+)")
+GROUPED = r"(?<![A-Za-z0-9_/+.,-])(?=[A-Z]*+[0-9])[A-Z0-9]{2,}+(?:\x20[A-Z0-9]++(?![A-Za-z0-9_]))++"
+# After a colon or equals sign any word is a candidate, elsewhere it needs a digit.
+VALUE = r"(?:(?<=[:=][\x20\"']{0,2})|(?=[^\s0-9\"'<>,;]*+[0-9]))[^\s\"'<>,;]*[^\s\"'<>,;.:!?)]"
+SHORT = f"{ANNOUNCED}(?:{GROUPED}|{VALUE})|{GROUPED}"
 VOTERS = 3
 FEATURES = ("letters_and_digits", "hexadecimal", "long", "quoted", "assigned")
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
@@ -58,6 +66,25 @@ def spans(text: str, pattern: str) -> Column:
     return F.when(F.col(text).rlike(pattern), F.aggregate(items, start, add, lambda state: state["out"])).otherwise(F.array().cast(SPANS))
 
 
+def overlaps(span: Column, others: Column) -> Column:
+    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+
+
+def candidates(text: str) -> Column:
+    """Spans for the votes and the classifier: long codes, then shorter and grouped ones beside them."""
+    def value_only(span: Column) -> Column:
+        value = F.regexp_replace(span["value"], f"^{ANNOUNCED}", "")
+        start = span["end"] - F.length(value)
+        before = F.concat(span["before"], F.substring(span["value"], F.lit(1), start - span["start"]))
+        return F.struct(start.alias("start"), span["end"].alias("end"), value.alias("value"), F.right(before, F.lit(CONTEXT_CHARS)).alias("before"))
+
+    def joined(found: Column) -> Column:
+        return F.concat(found["long"], F.filter(found["short"], lambda s: ~overlaps(s, found["long"])))
+
+    both = F.struct(spans(text, CODE).alias("long"), F.transform(spans(text, SHORT), value_only).alias("short"))
+    return F.transform(F.array(both), joined)[0]
+
+
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -83,8 +110,9 @@ def votes_and_features(span: Column) -> list[Column]:
     word = F.regexp_extract(before, r"([\p{L}_-]+)[^\p{L}]*$", 1)
     mixed = (F.length(digits(value)) >= 3) & (F.length(F.regexp_replace(value, "[^A-Za-z]", "")) >= 2)
     assigned, quoted = before.rlike(r"[=:]\s*[\"']?$"), before.rlike(r"[\"']$")
-    pattern = F.when(mixed & ~value.rlike("[/+]"), 1).when(value.rlike("^[0-9]+$|^[A-Za-z]+[-_/][0-9]+$"), -1).otherwise(0)
-    listed = F.when(word.isin(PRIVATE_WORDS.split()), 1).when(word == "", 0).otherwise(-1)
+    shaped = value.rlike(r"^[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}$|^[A-Z][0-9]{6,8}$")
+    pattern = F.when(mixed & ~value.rlike("[/+]") | shaped, 1).when(value.rlike(r"^[0-9]{1,3}$|^[0-9]{12,}$|^[0-9]+(?:\x20[0-9]+)+$|^[A-Za-z]+[-_/][0-9]+$"), -1).otherwise(0)
+    listed = F.when(word.isin(PRIVATE_WORDS.split()) | before.rlike(f"{ANNOUNCED}$"), 1).when(word == "", 0).otherwise(-1)
     context = F.when(assigned, 1).when(before.rlike(r"[\p{L},.] ?$"), -1).otherwise(0)
     yes = (mixed, value.rlike("^[0-9a-f]+$"), F.length(value) >= 24, quoted, assigned)
     return [pattern, listed, context, *(F.when(x, 1).otherwise(0) for x in yes)]
@@ -120,7 +148,7 @@ def aggregate_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) ->
 def train(docs: DataFrame) -> SpanClassifier:
     """Learn from the candidates of all documents; without any, nothing is private."""
     names = [f"x{i}" for i in range(VOTERS + len(FEATURES))]
-    found = docs.select(F.explode(spans("text", CODE)).alias("span"))
+    found = docs.select(F.explode(candidates("text")).alias("span"))
     rows = (found.select(*(x.alias(name) for x, name in zip(votes_and_features(F.col("span")), names)))
             .groupBy(*names).count().orderBy(*names).collect())
     if not rows:
@@ -139,7 +167,7 @@ def train(docs: DataFrame) -> SpanClassifier:
 def private_codes(text: str, model: SpanClassifier) -> Column:
     """Candidate spans that the classifier takes for private."""
     margin = lambda span: sum((x * w for x, w in zip(votes_and_features(span), model.weights)), F.lit(model.bias))
-    return F.filter(spans(text, CODE), lambda span: margin(span) > 0)
+    return F.array_sort(F.filter(candidates(text), lambda span: margin(span) > 0))
 
 
 def find_spans(docs: DataFrame, model: SpanClassifier, keep: list[str]) -> DataFrame:
@@ -150,9 +178,9 @@ def find_spans(docs: DataFrame, model: SpanClassifier, keep: list[str]) -> DataF
     texts = docs.select(*keep, F.explode(F.array(F.coalesce("text", F.lit("")))).alias("text_"))
     kinds = {**base_spans("text_"), "secret": private_codes("text_", model)}
     found = texts.select(*keep, F.explode(F.array(F.struct(*(column.alias(kind) for kind, column in kinds.items())))).alias("found_"))
-    overlaps = lambda s: F.exists(F.concat(*(F.col(f"found_.{kind}") for kind in BASE)), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    fixed = F.concat(*(F.col(f"found_.{kind}") for kind in BASE))
     return found.select(*keep, *(F.col(f"found_.{kind}").alias(f"{kind}_spans") for kind in BASE),
-                        F.filter("found_.secret", lambda s: ~overlaps(s)).alias("secret_spans"))
+                        F.filter("found_.secret", lambda s: ~overlaps(s, fixed)).alias("secret_spans"))
 
 
 def described(kinds: tuple[str, ...]) -> Column:

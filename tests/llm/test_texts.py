@@ -100,3 +100,14 @@ def test_short_items_are_found_as_whole_words():
     found = lambda text: [(x["item_id"], x["start"], x["end"], x["edits"]) for x in benchmark.leaks(text)]
     assert found("In new\n York City (3+4=7).") == [(1, 3, 11, 0), (2, 7, 16, 0), (3, 18, 23, 0)]
     assert found("new yorker, anew york, 13+4=7") == found("") == found(None) == []
+
+
+def test_short_and_grouped_private_values(spark):
+    # Made-up numbers and passwords for the test.
+    values = {"my ssn is {} and": "123-45-6789", "passport number: {}.": "X1234567", "PIN: {}": "4821", "password={}, ok": "hunter2", "the password: {}": "letmein",
+              "pay to IBAN {} soon": "DE89 3704 0044 0532 0130 00"}
+    plain = ["in 2020 100 people came", "the key to the house", "chapter 12 34 of the book", "a long account of the year"]
+    texts = [text.format(value) for text, value in values.items()] + plain
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in redacted(docs).orderBy("doc_id").collect()]
+    assert got == [text.format("<SECRET>") for text in values] + plain
