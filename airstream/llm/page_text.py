@@ -36,6 +36,10 @@ CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
 OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
                    r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|"
                    r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+# Those of them in which an <article> is a comment or an advert.
+NO_ARTICLE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|promo|related|replies|sponsor\w*)(?:$|[\s_-])", re.I)
+# Names that tell what stands beside the text, as in "content with-sidebar".
+LAYOUT = re.compile(r"\S*(?<![^\s_-])(?:with|without|has|no)[_-]\S*", re.I)
 
 
 @dataclass
@@ -48,14 +52,16 @@ class Line:
 class PageReader(HTMLParser):
     """Collects the lines of a page from parser events."""
 
-    def __init__(self):
+    def __init__(self, forms: bool = False):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, region, whether its text counts
+        self.no_text = NO_TEXT - {"form"} if forms else NO_TEXT
+        self.open: list[tuple[str, int, bool, bool]] = []  # tag, region, whether its text counts, whether an article in it does
         self.lines = [Line(0)]
-        self.regions, self.articles = 0, set()
+        self.around, self.articles = [0], set()  # the region around each region; those of articles
+        self.spare: set[int] = set()  # articles in marked wrappers, which give way to longer ones elsewhere
 
-    def now(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (0, True)
+    def now(self) -> tuple[int, bool, bool]:
+        return self.open[-1][1:] if self.open else (0, True, True)
 
     def new_line(self) -> None:
         self.lines.append(Line(self.now()[0]))
@@ -69,22 +75,26 @@ class PageReader(HTMLParser):
                     break
                 if self.open[at][0] in BLOCKS:
                     break
-        region, counts = self.now()
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        region, counts, welcome = self.now()
+        names = LAYOUT.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
+        spare = False
         article = region in self.articles
         if tag in ("article", "main") and not OTHER.search(names):
-            # An article starts afresh even if a menu before it was never closed.
-            counts = counts or not any(name in ("form", "dialog", "aside") or not own and name in ("div", "section", "article")
-                                       for name, _, own in self.open)
-        elif tag in NO_TEXT or tag == "header" and not article or tag not in ("html", "body") and OTHER.search(names):
+            # An article starts afresh even in a form or a marked wrapper, or if a menu before it was never closed.
+            spare = not counts and any(name == "form" or not own and name in ("div", "section") for name, _, own, _ in self.open)
+            counts = counts or welcome
+        elif tag in self.no_text or tag == "header" and not article or tag not in ("html", "body") and OTHER.search(names):
             counts = False
-        if tag in REGIONS and not article:
-            self.regions += 1
-            region = self.regions
+            welcome = welcome and tag not in ("aside", "dialog") and not (tag in ("div", "section", "article") and NO_ARTICLE.search(names))
+        if tag in REGIONS and (spare or not article):
+            self.around.append(region)
+            region = len(self.around) - 1
             if tag in ("article", "main"):
                 self.articles.add(region)
+                if spare:
+                    self.spare.add(region)
         if tag not in VOID:
-            self.open.append((tag, region, counts))
+            self.open.append((tag, region, counts, welcome))
         if tag in BLOCKS:
             self.new_line()
         self.lines[-1].tags += 1
@@ -119,10 +129,17 @@ def content_regions(lines: list[Line], lengths: np.ndarray, articles: set[int])
 
 def main_text(html: str | None) -> str:
     """The text blocks of a page's article, one a line; empty if there is none."""
-    reader = PageReader()
-    reader.feed(html or "")
-    reader.close()
-    lines = [(line, text) for line in reader.lines if (text := " ".join("".join(line.parts).split()))]
+    for forms in (False, True):  # a page without text outside its forms may be wrapped in one
+        reader = PageReader(forms)
+        reader.feed(html or "")
+        reader.close()
+        lines = [(line, text) for line in reader.lines if (text := " ".join("".join(line.parts).split()))]
+        if lines or not re.search(r"<body[^>]*>\s*<form\b", html or "", re.I):
+            break
+    if reader.spare:
+        size = lambda regions: sum(len(text) for line, text in lines if line.region in regions)
+        if size(reader.articles - reader.spare) >= size(reader.spare):
+            lines = [(line, text) for line, text in lines if line.region not in reader.spare]
     if not lines:
         return ""
     kept = content_regions([line for line, _ in lines], np.array([len(text) for _, text in lines]), reader.articles)

@@ -111,3 +111,19 @@ def test_short_and_grouped_private_values(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [r.text for r in redacted(docs).orderBy("doc_id").collect()]
     assert got == [text.format("<SECRET>") for text in values] + plain
+
+
+def test_an_article_counts_in_any_wrapper():
+    # Made-up pages for the test.
+    article = "<article><h1>Title</h1><p>A paragraph that is long enough to count as text.</p><p>And another one.</p></article>"
+    text = "Title\nA paragraph that is long enough to count as text.\nAnd another one."
+    for wrapper in ("<div class='content with-sidebar'>{}</div>", "<div class='no-sidebar'>{}</div>", "<div class='sidebar-left'>{}</div>",
+                    "<form id='aspnetForm'><div>{}</div></form>", "<nav><ul><li>Menu{}"):
+        assert main_text(f"<body>{wrapper.format(article)}</body>") == text
+        assert main_text(f"<body><main>{wrapper.format(article)}</main></body>") == text
+    teaser = "<article><p>Another text that is only announced here, at some length.</p></article>"
+    for block in ("comments", "ad", "sidebar"):
+        assert main_text(f"<body>{article}<div class='{block}'>{teaser}</div></body>") == text
+    assert main_text(f"<body><div class='comments'>{teaser}</div></body>") == ""
+    assert main_text("<body><div class='content with-sidebar'><p>Plain text of a page.</p></div></body>") == "Plain text of a page."
+    assert main_text("<body><form action='/'><div><p>Plain text of a page.</p></div></form></body>") == "Plain text of a page."
