@@ -4,7 +4,8 @@ The standard library's parser streams tags and text. Every block of text becomes
 a line with its number of tags; the ratio of characters to tags, smoothed with a
 Gaussian over the neighbouring lines, separates content from link lists. Lines
 above the threshold mark their region of the page, and the whole region is kept,
-short paragraphs included. Elements that name themselves as something else
+short paragraphs included, with the regions beside it unless they are mostly links.
+Elements that name themselves as something else
 (menus, adverts, forms, comments ...) never count.
 """
 
@@ -45,6 +46,7 @@ LAYOUT = re.compile(r"\S*(?<![^\s_-])(?:with|without|has|no)[_-]\S*", re.I)
 @dataclass
 class Line:
     region: int
+    linked: int = 0
     parts: list[str] = field(default_factory=list)
     tags: int = 0
 
@@ -115,16 +117,33 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.now()[1]:
             self.lines[-1].parts.append(data)
+            if any(name == "a" for name, *_ in self.open):
+                self.lines[-1].linked += len(data.strip())
 
 
-def content_regions(lines: list[Line], lengths: np.ndarray, articles: set[int]) -> set[int]:
-    """Regions with a line whose smoothed text-to-tag ratio passes the threshold."""
+def content_regions(lines: list[Line], lengths: np.ndarray, articles: set[int], around: list[int]) -> set[int]:
+    """Regions with a line whose smoothed text-to-tag ratio passes the threshold.
+
+    Without an article, all regions in the same container belong to them, and what
+    these hold, unless it is mostly links.
+    """
     ratio = lengths / np.maximum(1, [line.tags for line in lines])
     reach = int(3 * SMOOTHING)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratio, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
     chosen = {line.region for line, s in zip(lines, smooth) if s >= min(smooth.std(), smooth.max())}
-    return chosen & articles or chosen
+    if chosen & articles:
+        return chosen & articles
+    size, linked = np.zeros(len(around)), np.zeros(len(around))
+    for line, length in zip(lines, lengths):
+        size[line.region] += length
+        linked[line.region] += line.linked
+    containers, kept = {around[region] for region in chosen}, set(chosen)
+    for region in range(len(around)):  # a container comes before what it holds
+        beside = region in containers or around[region] in containers or around[region] in kept
+        if beside and 2 * linked[region] <= size[region]:
+            kept.add(region)
+    return kept
 
 
 def main_text(html: str | None) -> str:
@@ -142,7 +161,7 @@ def main_text(html: str | None) -> str:
             lines = [(line, text) for line, text in lines if line.region not in reader.spare]
     if not lines:
         return ""
-    kept = content_regions([line for line, _ in lines], np.array([len(text) for _, text in lines]), reader.articles)
+    kept = content_regions([line for line, _ in lines], np.array([len(text) for _, text in lines]), reader.articles, reader.around)
     return "\n".join(text for line, text in lines if line.region in kept)
 
 

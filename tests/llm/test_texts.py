@@ -127,3 +127,11 @@ def test_an_article_counts_in_any_wrapper():
     assert main_text(f"<body><div class='comments'>{teaser}</div></body>") == ""
     assert main_text("<body><div class='content with-sidebar'><p>Plain text of a page.</p></div></body>") == "Plain text of a page."
     assert main_text("<body><form action='/'><div><p>Plain text of a page.</p></div></form></body>") == "Plain text of a page."
+
+
+def test_short_regions_beside_the_text_are_kept():
+    # Made-up page for the test.
+    part = lambda size: "<div>" + "".join(f"<p>{'word ' * (size // 5)}</p>" for _ in range(20)) + "</div>"
+    links = "<div>" + "<p><a href='/'>Another page</a></p>" * 5 + "</div>"
+    lines = main_text(f"<body><div>{part(1000)}{part(100)}{part(100)}{links}</div></body>").split("\n")
+    assert len(lines) == 60 and not any("Another" in line for line in lines)
