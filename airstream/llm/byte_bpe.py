@@ -22,12 +22,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstream.llm.stretches import token_ids
 from airstream.session import ship_package, table_path
 
 # Pieces that are encoded separately: English contractions, letters, numbers,
 # other characters (each with a leading space) and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT_PIECES = 700_000  # distinct short pieces that a task remembers
+KEPT_PIECES = 200_000  # distinct short pieces that a task remembers
 KEPT_PREFIXES = 500_000  # prefixes of short pieces that a task remembers before it starts afresh
 SHORT = 32  # characters of a short piece
 
@@ -149,6 +150,7 @@ class TextEncoder(dict):
     def __init__(self, vocabulary: Vocabulary, split: str = SPLIT):
         super().__init__()
         self.vocabulary, self.pattern = vocabulary, regex.compile(split)
+        self.stretches: dict[bytes, bytes] = {}
         self.token_bytes = pa.array([vocabulary.tokens.get(i) for i in range(max(vocabulary.tokens) + 1)], pa.binary())
 
     def __missing__(self, piece: str) -> Sequence[int]:
@@ -167,6 +169,9 @@ class TextEncoder(dict):
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.__getitem__, self.pattern.findall(text))))
 
+    def encode_stretches(self, stretches: list[bytes]) -> list[bytes]:
+        return [np.array(self.encode(x.decode()), dtype=np.int32).tobytes() for x in stretches]
+
 
 @lru_cache(maxsize=2)
 def text_encoder(ranks: bytes) -> TextEncoder:
@@ -182,9 +187,8 @@ def encode(text: str | Column, spark: SparkSession, ranks: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = text_encoder(shared.value)
-        rows = [np.array(encoder.encode(x.as_py() or ""), dtype=np.int32) for x in texts]
-        ends = np.cumsum([0, *map(len, rows)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+        found, ends = token_ids(texts, encoder.encode_stretches, encoder.stretches)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
 
     return ids(text)
 
@@ -212,7 +216,8 @@ def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     columns are ignored and repeated rows repeat.
     """
     spark = docs.sparkSession
-    coded = docs.select("doc_id", encode("text", spark, ranks).alias("ids"))
+    # The explode of one element keeps the optimizer from copying the encoding into each column that reads it.
+    coded = docs.select("doc_id", F.explode(F.array(encode("text", spark, ranks))).alias("ids"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2(decode("ids", spark, ranks), 256).alias("decoded_sha256"))
