@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from airstream.llm.components import written
 from airstream.llm.jaccard_join import candidate_bitmap
-from airstream.llm.textbytes import NOT_ALPHANUMERIC, U, buffers, slices, word_hashes
+from airstream.llm.textbytes import NOT_ALPHANUMERIC, U, buffers, small_batches, word_hashes
 from airstream.session import run_dir, ship_package, table_path
 
 BLOCK_DOCUMENTS = 4096     # documents of an index block at most, which bounds the tables of its lists
@@ -91,25 +91,24 @@ def block_row(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 def index_blocks(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Index blocks of a task's documents (doc_id, text); documents without terms are left out."""
     held, documents, postings = [], 0, 0
-    for batch in batches:
-        for part in slices(batch, 1):
-            lengths, docs, terms, counts = term_counts(part.column(1), bitmap)
-            doc_ids, low = part.column(0).fill_null(NO_ID).to_numpy(), 0
-            while low < len(doc_ids):
-                ends = np.searchsorted(docs, [low, low + 1, len(doc_ids)])
-                high = min(len(doc_ids), low + BLOCK_DOCUMENTS - documents)
-                if postings + ends[2] - ends[0] > BLOCK_POSTINGS:
-                    room = np.searchsorted(docs, np.arange(low + 1, high + 1)) - ends[0] + postings <= BLOCK_POSTINGS
-                    high = low + max(int(room.sum()), 0 if held else 1)
-                mine = slice(ends[0], np.searchsorted(docs, high))
-                some = np.flatnonzero(lengths[low:high]) + low
-                held.append((doc_ids[some], lengths[some], np.searchsorted(some, docs[mine]), terms[mine], counts[mine]))
-                documents, postings = documents + len(some), postings + mine.stop - mine.start
-                low = high
-                if low < len(doc_ids):
-                    if documents:
-                        yield block_row(held)
-                    held, documents, postings = [], 0, 0
+    for part in small_batches(batches, 1):
+        lengths, docs, terms, counts = term_counts(part.column(1), bitmap)
+        doc_ids, low = part.column(0).fill_null(NO_ID).to_numpy(), 0
+        while low < len(doc_ids):
+            ends = np.searchsorted(docs, [low, low + 1, len(doc_ids)])
+            high = min(len(doc_ids), low + BLOCK_DOCUMENTS - documents)
+            if postings + ends[2] - ends[0] > BLOCK_POSTINGS:
+                room = np.searchsorted(docs, np.arange(low + 1, high + 1)) - ends[0] + postings <= BLOCK_POSTINGS
+                high = low + max(int(room.sum()), 0 if held else 1)
+            mine = slice(ends[0], np.searchsorted(docs, high))
+            some = np.flatnonzero(lengths[low:high]) + low
+            held.append((doc_ids[some], lengths[some], np.searchsorted(some, docs[mine]), terms[mine], counts[mine]))
+            documents, postings = documents + len(some), postings + mine.stop - mine.start
+            low = high
+            if low < len(doc_ids):
+                if documents:
+                    yield block_row(held)
+                held, documents, postings = [], 0, 0
     if documents:
         yield block_row(held)
 
@@ -242,10 +241,9 @@ def search_blocks(batches: Iterator[pa.RecordBatch], queries: Queries, names: np
 
 
 def query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, 1):
-            _, rows, terms, counts = term_counts(part.column(1))
-            yield pa.record_batch({"query": part.column(0).take(pa.array(rows)), "term": terms, "repeats": counts})
+    for part in small_batches(batches, 1):
+        _, rows, terms, counts = term_counts(part.column(1))
+        yield pa.record_batch({"query": part.column(0).take(pa.array(rows)), "term": terms, "repeats": counts})
 
 
 def search(docs: DataFrame, items: DataFrame, k: int = 10, folder: str | None = None) -> DataFrame:

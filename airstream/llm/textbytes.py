@@ -56,14 +56,15 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[at[0]:at[-1]], at - at[0]
 
 
-def slices(batch: pa.RecordBatch, text: int = 0, size: int = 8 * CHUNK) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about `size` bytes of text in column number `text`, or one longer text."""
-    _, offsets = buffers(batch.column(text))
-    low = 0
-    while low < batch.num_rows:
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
-        yield batch.slice(low, high - low)
-        low = high
+def small_batches(batches: Iterator[pa.RecordBatch], text: int, size: int = 8 * CHUNK) -> Iterator[pa.RecordBatch]:
+    """Batches with about `size` bytes of text in column number `text`, or one longer text, which bounds memory."""
+    for batch in batches:
+        _, offsets = buffers(batch.column(text))
+        low = 0
+        while low < batch.num_rows:
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
 
 
 def next_cut(data: np.ndarray, offsets: np.ndarray, low: int, separator: np.ndarray) -> int:

@@ -56,6 +56,21 @@ def test_groups_equal_brute_force(spark):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_passage_below_the_threshold(spark):
+    # Made-up words: 500 texts are alike in 84 of about 108 words, some of them once more with an edit.
+    rng = random.Random(9)
+    passage = [f"p{i}" for i in range(84)]
+    own = [[f"o{rng.randint(0, 10**6)}" for _ in range(24)] for _ in range(500)]
+    texts = [passage + tail for tail in own] + [passage + tail[:-1] + ["edit"] for tail in own[:60]]
+    texts += [passage, passage[1:], passage + own[0][:8], ["long"] + passage * 2_000]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [shingles(" ".join(t)) for t in texts]
+    linked = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    want = smallest_reachable(range(len(texts)), linked)
+    assert len(set(want.values())) > 400
+    assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == want
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 16)).astype(np.float32)
