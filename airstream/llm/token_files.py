@@ -3,9 +3,10 @@
 A corpus is a folder of shards in ascending order of doc_id. A shard is two files:
 
 * `*.ids`: the ids of its documents, one after another, as little-endian unsigned
-  32-bit integers, each document closed by an end id;
-* `*.index`: a header of four 64-bit integers (format number, documents, distinct
-  keys, levels of the hash), then where each document begins among the shard's ids
+  integers of 16 bits, or of 32 for a vocabulary that needs them, each document closed
+  by an end id;
+* `*.index`: a header of five 64-bit integers (format number, bytes of an id, documents,
+  distinct keys, levels of the hash), then where each document begins among the shard's ids
   (one more at the end), and a minimal perfect hash of the doc_ids with a
   fingerprint, the first document and the number of documents for each of them.
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -35,24 +37,29 @@ from airstream.session import run_dir, ship_package, table_path
 
 FORMAT = 1
 END_ID = 0
-AT_ONCE = 8 << 20  # bytes of ids that a reader fetches together
+SPACE = "\u0120"  # how byte-level vocabularies write a space
+IDS_AT_ONCE = 2 << 20  # ids that a reader fetches together
 SHARD_SCHEMA = "first_key long, last_key long, documents long, tokens long, file string"
 
 
 @lru_cache(maxsize=2)
 def library_encoder(definition: str):
-    """The tokenizer of a definition (JSON text), as a function of stretches, with the stretches it remembers."""
+    """The byte-level tokenizer of a definition (JSON text) as a function of stretches, the stretches it remembers, and the bytes an id needs."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    model = tokenizer.model
 
     def encode(stretches: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch([x.decode() for x in stretches], add_special_tokens=False)
-        return [np.array(x.ids, dtype="<i4").tobytes() for x in found]
+        # A word, after a space or not, is one piece for the model; all else is first cut into pieces.
+        plain = [x.isalpha() or x[:1] == b" " and x[1:].isalpha() for x in stretches]
+        others = iter(tokenizer.encode_batch([x.decode() for x, p in zip(stretches, plain) if not p], add_special_tokens=False))
+        return [array("i", [t.id for t in model.tokenize(x.decode().replace(" ", SPACE))] if p else next(others).ids).tobytes()
+                for x, p in zip(stretches, plain)]
 
-    return encode, {}
+    return encode, {}, 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -62,22 +69,17 @@ def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def with_ends(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Ids of several documents with the end id after each."""
-    return np.insert(ids, ends[1:], END_ID).astype("<u4")
-
-
 def write_shard(batches: Iterator[pa.RecordBatch], folder: str, definition: Broadcast) -> Iterator[pa.RecordBatch]:
     """Encode one task's documents (doc_id, text), in order of doc_id, into a shard."""
     store, root = file_system(folder)
-    encode, known = library_encoder(definition.value)
+    encode, known, width = library_encoder(definition.value)
     name, out, keys, sizes = uuid.uuid4().hex, None, [], []
     for batch in batches:
         if not batch.num_rows:
             continue
         out = out or store.open_output_stream(f"{root}/{name}.ids")
         ids, ends = token_ids(batch.column(1), encode, known)
-        out.write(with_ends(ids, ends).tobytes())
+        out.write(np.insert(ids, ends[1:], END_ID).astype(f"<u{width}").tobytes())
         keys.append(batch.column(0))
         sizes.append(np.diff(ends) + 1)
     if out is None:
@@ -89,7 +91,7 @@ def write_shard(batches: Iterator[pa.RecordBatch], folder: str, definition: Broa
     index = KeyIndex.of(distinct.view(U))
     place = np.argsort(index.slots(distinct.view(U)))
     with store.open_output_stream(f"{root}/{name}.index") as file:
-        head = np.array([FORMAT, len(column), len(distinct), len(index.sizes)])
+        head = np.array([FORMAT, width, len(column), len(distinct), len(index.sizes)])
         # Documents without a key come first.
         for part in (head, starts, index.sizes, index.words, index.marks, first[place] + column.null_count, copies[place]):
             file.write(part.astype(part.dtype.newbyteorder("<")).tobytes())
@@ -125,7 +127,7 @@ class Shard:
         self.payload = store.open_input_file(f"{root}/{name}.ids")
         with store.open_input_file(f"{root}/{name}.index") as file:
             data = file.read()
-        (number, documents, keys, levels), at = np.frombuffer(data, "<i8", 4), 32
+        (number, self.width, documents, keys, levels), at = np.frombuffer(data, "<i8", 5), 40
         if number != FORMAT:
             raise ValueError(f"{name}: unknown format {number}")
 
@@ -149,15 +151,16 @@ class Shard:
         return np.repeat(self.first[slots[held]], copies) + step, np.repeat(held, copies)
 
     def ids(self, numbers: np.ndarray) -> Iterator[pa.Array]:
-        """The ids of ascending documents as binary columns; neighbours are fetched together."""
-        low, high = self.starts[numbers] * 4, self.starts[numbers + 1] * 4
+        """The ids of ascending documents as binary columns of 32-bit integers; neighbours are fetched together."""
+        low, high = self.starts[numbers], self.starts[numbers + 1]
         begin = 0
         while begin < len(numbers):
-            apart = np.flatnonzero((low[begin + 1:] != high[begin:-1]) | (high[begin + 1:] - low[begin] > AT_ONCE))
+            apart = np.flatnonzero((low[begin + 1:] != high[begin:-1]) | (high[begin + 1:] - low[begin] > IDS_AT_ONCE))
             end = begin + 1 + int(apart[0]) if len(apart) else len(numbers)
-            data = self.payload.read_at(int(high[end - 1] - low[begin]), int(low[begin]))
-            bounds = np.append(low[begin:end], high[end - 1]) - low[begin]
-            yield pa.LargeBinaryArray.from_buffers(pa.large_binary(), end - begin, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+            data = self.payload.read_at(int(high[end - 1] - low[begin]) * self.width, int(low[begin]) * self.width)
+            ids = np.frombuffer(data, f"<u{self.width}").astype("<u4")
+            bounds = (np.append(low[begin:end], high[end - 1]) - low[begin]) * 4
+            yield pa.LargeBinaryArray.from_buffers(pa.large_binary(), end - begin, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(ids)])
             begin = end
 
 
