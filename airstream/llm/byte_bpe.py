@@ -28,8 +28,8 @@ from airstream.session import ship_package, table_path
 # Pieces that are encoded separately: English contractions, letters, numbers,
 # other characters (each with a leading space) and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT_PIECES = 200_000  # distinct short pieces that a task remembers
-KEPT_PREFIXES = 500_000  # prefixes of short pieces that a task remembers before it starts afresh
+KEPT_PIECES = 20_000  # distinct short pieces that a task remembers, besides whole stretches
+KEPT_PREFIXES = 300_000  # prefixes of short pieces that a task remembers before it starts afresh
 SHORT = 32  # characters of a short piece
 
 
@@ -151,7 +151,6 @@ class TextEncoder(dict):
         super().__init__()
         self.vocabulary, self.pattern = vocabulary, regex.compile(split)
         self.stretches: dict[bytes, bytes] = {}
-        self.token_bytes = pa.array([vocabulary.tokens.get(i) for i in range(max(vocabulary.tokens) + 1)], pa.binary())
 
     def __missing__(self, piece: str) -> Sequence[int]:
         data = piece.encode()
@@ -179,6 +178,13 @@ def text_encoder(ranks: bytes) -> TextEncoder:
     return TextEncoder(Vocabulary(ranks))
 
 
+@lru_cache(maxsize=2)
+def token_bytes(ranks: bytes) -> pa.Array:
+    """The bytes of each token id, all that decoding needs."""
+    tokens = {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in ranks.splitlines() if line.strip())}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+
+
 def encode(text: str | Column, spark: SparkSession, ranks: bytes) -> Column:
     """Token ids of a text (array<int>); none for a null or an empty text."""
     ship_package(spark)
@@ -200,7 +206,7 @@ def decode(ids: str | Column, spark: SparkSession, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def text(rows: pa.Array) -> pa.Array:
-        tokens = text_encoder(shared.value).token_bytes.take(rows.flatten())
+        tokens = token_bytes(shared.value).take(rows.flatten())
         ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), b"")
         return pc.if_else(rows.is_valid(), joined, pa.scalar(None, pa.binary()))

@@ -237,10 +237,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, folder: s
     frequent, counts = frequent_grams(docs, words)
     sets = written(docs.mapInArrow(partial(prefixes, words=words, percent=percent, frequent=frequent, counts=counts),
                                    "doc_id long, n_shingles long, set_id long, common long, rare int, sketch array<long>, prefix array<long>"), f"{folder}/sets")
-    grams = (sets.select("set_id", "n_shingles", "common", "rare", F.posexplode("prefix").alias("place", "gram"))
-             .select("set_id", "n_shingles", "common", "gram", (F.col("place") >= F.col("rare")).alias("frequent")))
+    grams = (sets.select("set_id", "rare", F.posexplode("prefix").alias("place", "gram"))
+             .select("set_id", "gram", (F.col("place") >= F.col("rare")).alias("frequent")))
+    sizes = sets.select("set_id", "n_shingles", "common").distinct()
     shared = grams.groupBy("gram").agg(F.min("set_id").alias("one"), F.max("set_id").alias("other")).filter("one != other").select("gram")
-    members = grams.join(shared, "gram").distinct()
+    members = grams.join(shared, "gram").distinct().join(sizes, "set_id")
     enough = (members.groupBy("set_id").agg(F.count("*").alias("n"), F.first("n_shingles").alias("size"))
               .filter(F.col("n") >= must_share(F.col("size") * percent / 100)).select("set_id"))
     members = written(members.join(enough, "set_id"), f"{folder}/members")
