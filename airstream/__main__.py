@@ -11,6 +11,8 @@ import argparse
 import importlib
 
 from airstream.config import AqiConfig
+from airstream.session import table_path
+from airstream.sources.tables import BUS_RECORDS_SCHEMA, stream_table
 
 JOB_MODULES = ["bus", "replay", "analytics", "archive", "frames", "messages", "streams", "forecast", "health"]
 
@@ -48,10 +50,16 @@ def main(argv: list[str] | None = None) -> None:
     mon.add_argument("--data-dir", required=True, help="folder with alert_areas and alert_recipients")
     mon.add_argument("--landing-dir", default=None, help="folder where bus record files land (default: data-dir)")
     mon.add_argument("--kafka", default=None, help="bootstrap servers; read the bus instead of landed files")
+    mon.add_argument("--start", default=None, help="where a first run begins: latest, earliest or epoch seconds (default: latest on the bus, earliest for files)")
     mon.add_argument("--out", required=True, help="folder for the checkpoint, points, breaches, ledger, outbox")
     mon.add_argument("--trigger", default="availableNow", help='"availableNow" or an interval like "1 minute"')
     mon.add_argument("--watermark", default=None, help='event-time watermark, e.g. "10 minutes"')
 
+    ingest = sub.add_parser("ingest", help="bridge landed messages and register frames to the bus table, continuously")
+    ingest.add_argument("--data-dir", required=True, help="folder with sensor_messages, register_frames and sensor_sites")
+    ingest.add_argument("--out", required=True, help="folder for the checkpoint and the bus table")
+    ingest.add_argument("--trigger", default="availableNow", help='"availableNow" or an interval like "1 minute"')
+
     job = sub.add_parser("job", help="run one batch job and print or write its result")
     job.add_argument("name")
     job.add_argument("--data-dir", required=True)
@@ -72,19 +80,32 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "monitor":
         from airstream.plans import common
         from airstream.streaming.monitor import Monitor, MonitorSettings
-        from airstream.streaming.sources import kafka_records, landed_records
+        from airstream.streaming.sources import kafka_records, landed_records, start_positions
 
+        start = args.start or ("latest" if args.kafka else "earliest")
+        start = int(start) if start.isdigit() else start
         if args.kafka:
-            records = kafka_records(spark, args.kafka, cfg)
+            records = kafka_records(spark, args.kafka, cfg, start)
         else:
+            folder = args.landing_dir or args.data_dir
+            landed = spark.read.schema(BUS_RECORDS_SCHEMA).parquet(folder if args.landing_dir else table_path(folder, "bus_records"))
+            positions = start_positions(landed, start, f"{args.out}/start", cfg)
             records = landed_records(spark, args.landing_dir or args.data_dir, cfg,
                                      glob="*.parquet" if args.landing_dir else None,
-                                     dedupe=args.watermark is None)
+                                     dedupe=args.watermark is None, positions=positions)
         mon = Monitor(spark, args.out, common.areas(spark, args.data_dir), common.read_recipients(spark, args.data_dir),
                       MonitorSettings(cfg=cfg, trigger=args.trigger, watermark_delay=args.watermark))
         query = mon.run(records)
         if query is not None and args.trigger != "availableNow":
             query.awaitTermination()
+    elif args.command == "ingest":
+        from airstream.plans import common
+        from airstream.streaming.jobs import run_ingest
+
+        query = run_ingest(stream_table(spark, args.data_dir, "sensor_messages"), stream_table(spark, args.data_dir, "register_frames"),
+                           common.sites(spark, args.data_dir), args.out, cfg, args.trigger)
+        if args.trigger != "availableNow":
+            query.awaitTermination()
     else:
         df = _find_job(args.name)(spark, args.data_dir, cfg)
         if args.write:

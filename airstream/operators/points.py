@@ -45,10 +45,12 @@ def to_points(minutes: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG, extra: tuple[
             .select("measurement", "location", "minute", "aqi", *READING_MEASURES, *extra))
 
 
-def latest_per_point(changelog_points: DataFrame) -> DataFrame:
+def latest_per_point(changelog_points: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Upsert semantics over a point changelog: per key, the row of the latest
-    arrival, then of the largest batch_id (the bus clock may step back between batches)."""
-    w = Window.partitionBy("measurement", "location", "minute").orderBy(
+    arrival, then of the largest batch_id (the bus clock may step back between batches).
+
+    `within` names columns that follow from the key and that the rows are already partitioned by."""
+    w = Window.partitionBy(*within, "measurement", "location", "minute").orderBy(
         F.col("latest").desc(), F.col("batch_id").desc())
     return (changelog_points.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).drop("_rn"))

@@ -20,6 +20,7 @@ from airstream.operators import alerts, changelog as cl, digests as dg, points a
 from airstream.operators.minutes import MINUTE_COLUMNS, minute_averages
 from airstream.plans import common
 from airstream.session import run_dir, shared_dir
+from airstream.sources.points_table import ROLLED_COLUMNS, PointsTable
 
 WATERMARK_DELAY_S = 600
 
@@ -66,13 +67,33 @@ def upsert_points_changelog(spark: SparkSession, data_dir: str, cfg: AqiConfig =
                             out_dir: str | None = None) -> DataFrame:
     """The points store after upserting every batch's changelog; last_batch_id names the writer.
 
-    The changelog is stored per batch_id partition, so replaying a batch
-    overwrites its own partition; the store is the latest row per key.
+    The changelog is stored first; all its batches are then applied to the points
+    table in one go, which gives the rows that applying them one by one would.
     """
     out = out_dir or run_dir(spark, "upsert_points_changelog")
-    write_point_changelog(point_changelog(spark, data_dir, cfg), out)
-    store = pt.latest_per_point(spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("long")))
-    return store.select(*pt.POINT_COLUMNS, F.col("batch_id").alias("last_batch_id"))
+    return stored_points(spark, data_dir, out, cfg).read().select(*pt.POINT_COLUMNS, F.col("batch_id").alias("last_batch_id"))
+
+
+def stored_points(spark: SparkSession, data_dir: str, out: str, cfg: AqiConfig = DEFAULT_CONFIG) -> PointsTable:
+    """The points table below `out` after every batch of the archive."""
+    write_point_changelog(point_changelog(spark, data_dir, cfg), os.path.join(out, "changelog"))
+    changes = spark.read.parquet(os.path.join(out, "changelog"))
+    table, last = PointsTable(spark, os.path.join(out, "points")), changes.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        table.upsert(changes, last)
+    return table
+
+
+def points_retention(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG, out_dir: str | None = None,
+                     keep_s: int = 7200) -> DataFrame:
+    """The points table after old minutes were rolled up to one point per location and hour.
+
+    Hours that ended `keep_s` before the newest minute are old. `points` says how many
+    minutes a row stands for.
+    """
+    table = stored_points(spark, data_dir, out_dir or run_dir(spark, "points_retention"), cfg)
+    table.retain(keep_s)
+    return table.read().select(*ROLLED_COLUMNS)
 
 
 def batch_point_counts(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -4,7 +4,7 @@ The throttle is stated as a recursive CTE that walks the ticks one by one,
 independently of the job's array fold.
 """
 
-from airstream.plans.bus_sql import MINUTE_UPDATE_CHANGELOG_SQL, SCORED_SQL
+from airstream.plans.bus_sql import MINUTE_POINTS_SQL, MINUTE_UPDATE_CHANGELOG_SQL, SCORED_SQL
 
 BATCHED_SQL = f"""
 SELECT *, CAST(floor(epoch_us("timestamp") / 60000000) AS BIGINT) AS batch_id FROM ({SCORED_SQL})
@@ -150,3 +150,22 @@ SELECT l.digest_id,
          || l.level || '</td></tr>' AS row_html
 FROM latest l JOIN firsts f ON l.digest_id = f.digest_id AND l.location = f.location
 """
+
+POINTS_RETENTION_SQL = f"""
+WITH p AS ({MINUTE_POINTS_SQL}),
+c AS (SELECT *, minute - ((minute % 3600) + 3600) % 3600 AS hour, max(minute) OVER () - 7200 AS edge FROM p),
+o AS (SELECT *, minute < edge - ((edge % 3600) + 3600) % 3600 AS old FROM c)
+SELECT measurement, location, minute AS time, 'minute' AS resolution, 1 AS points, aqi, pm2_5, pm10, no2, co2, temperature, humidity
+FROM o WHERE NOT old
+UNION ALL
+SELECT measurement, location, hour, 'hour', count(*), avg(aqi), avg(pm2_5), avg(pm10), avg(no2), avg(co2), avg(temperature), avg(humidity)
+FROM o WHERE old GROUP BY measurement, location, hour
+"""
+
+MONITOR_START_POSITION_SQL = f"""
+WITH f AS (SELECT "partition" AS p, min("offset") AS first_offset FROM bus_records
+           WHERE topic = 'airquality_raw' AND "timestamp" >= make_timestamptz(1740988800000000) GROUP BY ALL)
+SELECT location, minute, avg(aqi) AS aqi_avg, avg(pm2_5) AS pm2_5_avg, avg(pm10) AS pm10_avg, avg(no2) AS no2_avg, avg(co2) AS co2_avg,
+       avg(temperature) AS temperature_avg, avg(humidity) AS humidity_avg, count(*) AS sample_count
+FROM ({SCORED_SQL}) JOIN f ON "partition" = p AND "offset" >= first_offset GROUP BY location, minute
+"""

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.functions.envelope import READING_MEASURES
+from airstream.operators.minutes import MINUTE_COLUMNS
 from airstream.plans import common
 from airstream.session import run_dir
 from airstream.sources.tables import stream_table
 from airstream.streaming import jobs
 from airstream.streaming.monitor import Monitor, MonitorSettings
-from airstream.streaming.sources import landed_records
+from airstream.streaming.sources import landed_records, start_positions
 
 
 def scan_records_stream(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
@@ -48,6 +49,27 @@ def batch_fanout_order(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFA
     return back.select(F.col("batch_id").cast("long").alias("batch_id"), "seq", "step", "rows")
 
 
+def monitor_start_position(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG, out_dir: str | None = None,
+                           start: str | int = 1740988800) -> DataFrame:
+    """Minute averages of a stream that begins at `start`: "latest", "earliest" or epoch seconds."""
+    out = out_dir or run_dir(spark, "monitor_start_position")
+    positions = start_positions(common.records(spark, data_dir), start, os.path.join(out, "start"), cfg)
+    jobs.run_changelog(landed_records(spark, data_dir, cfg, positions=positions), out, cfg)
+    return jobs.final_minutes(spark, out).select(*MINUTE_COLUMNS)
+
+
+INGEST_COLUMNS = ["feed", "topic", "received_s", "device_id", "location", "PM2_5", "PM10", "CO2", "NO2", "Temperature", "Humidity", "sensor_ts",
+                  "envelope_ts", "value"]
+
+
+def live_ingest(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG, out_dir: str | None = None) -> DataFrame:
+    """Ingest both feeds until the landed input is used up; returns the envelopes on the bus."""
+    out = out_dir or run_dir(spark, "live_ingest")
+    jobs.run_ingest(stream_table(spark, data_dir, "sensor_messages"), stream_table(spark, data_dir, "register_frames"),
+                    common.sites(spark, data_dir), out, cfg)
+    return spark.read.parquet(os.path.join(out, "bus")).select(*INGEST_COLUMNS)
+
+
 def stream_register_forwarder(spark: SparkSession, data_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
                               out_dir: str | None = None) -> DataFrame:
     """The forwarder as a checkpointed stream over landed frame files."""

@@ -56,15 +56,15 @@ def stream_table(spark: SparkSession, landing_dir: str, name: str,
                  glob: str | None = None) -> DataFrame:
     """Streaming read of the files of table `name` as they land in `landing_dir`.
 
-    Without `glob`, everything at `<name>*.parquet` is read, single files as well
-    as folders of part files, so an archived table can be replayed from its data
-    folder. With `glob`, the files of `landing_dir` whose names match are read.
+    Without `glob`, the table at `<name>.parquet` is read, a single file as well as a
+    folder of part files, so an archived table can be replayed from its data folder. With `glob`, the files of `landing_dir` whose names match are read.
     """
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     else:
-        landing_dir = os.path.join(landing_dir, f"{name}*.parquet")
+        # A pattern that fits this name alone: the file source takes a single file only by pattern.
+        landing_dir = os.path.join(landing_dir, f"{name}[.]parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)

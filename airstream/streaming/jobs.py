@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstream.config import AqiConfig, DEFAULT_CONFIG
-from airstream.operators import frames as fr, readings as rd
+from airstream.operators import bridge as br, frames as fr, readings as rd
 from airstream.operators.changelog import CHANGELOG_COLUMNS
 from airstream.operators.minutes import arrival_key, mean_aggs
 
@@ -106,6 +106,26 @@ def run_forwarder(frames: DataFrame, sites: DataFrame, out_dir: str, cfg: AqiCon
     _start(w, trigger)
 
 
+def run_ingest(messages: DataFrame, frames: DataFrame, sites: DataFrame, out_dir: str, cfg: AqiConfig = DEFAULT_CONFIG,
+               trigger: str = "availableNow"):
+    """The continuous ingest job: bridge direct messages and decoded frames and append their envelopes to the bus table.
+
+    Both inputs are streams of one query, so a checkpoint covers them together. A
+    micro-batch owns its part of the bus table: repeated after a stop, it replaces what it
+    had written, and no message is lost or published twice. Nothing is kept between
+    batches, and content of any age is published when it lands.
+    """
+    both = br.union_feeds(messages, fr.forward_frames(frames, sites, cfg))
+    envelopes = br.bridge(both, cfg, keep=("feed",)).select(
+        "*", F.lit(None).cast("binary").alias("key"), F.lit(cfg.readings_topic).alias("bus_topic"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, os.path.join(out_dir, "bus"), batch_id)
+
+    w = envelopes.writeStream.foreachBatch(publish).option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+    return _start(w, trigger)
+
+
 def run_message_dedupe(messages: DataFrame, out_dir: str, trigger: str = "availableNow") -> None:
     """Distinct (topic, payload) messages with first landing time and copies, logged per batch."""
     path = os.path.join(out_dir, "changelog")

@@ -4,7 +4,7 @@ Streams bus records, scores readings, keeps location-minute averages in
 update mode and feeds every non-empty micro-batch, in this order, to:
 
 1. the console report (banner and the 20 worst updated rows),
-2. the points changelog (upserted store = latest row per point key),
+2. the points table, in which a revised minute replaces the earlier point,
 3. the breach log (allowlisted running means above the warning level),
 4. the digest check (throttled, with an outbox row per recipient).
 
@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.functions.text import format_utc
 from airstream.operators import alerts, digests as dg, points as pt
+from airstream.sources.points_table import PointsTable
 from airstream.streaming.jobs import _start, minute_stream, write_batch_partition
 
 BREACH_SCHEMA = T.StructType([
@@ -83,6 +84,7 @@ class Monitor:
         self.areas = areas
         self.recipients = recipients
         self.s = settings or MonitorSettings()
+        self.table = PointsTable(spark, self.path("points"))
 
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
@@ -123,11 +125,10 @@ class Monitor:
         return rows
 
     def points(self, batch: DataFrame, batch_id: int) -> int:
-        changes = batch.select(*pt.point_values(self.s.cfg), "latest")
-        write_batch_partition(changes, self.path("points"), batch_id)
+        """Upsert the batch's points; a batch that was applied before changes nothing."""
+        self.table.upsert(batch.select(*pt.point_values(self.s.cfg), "latest", F.lit(batch_id).alias("batch_id")), batch_id)
         return batch.count()
 
-
     def breaches(self, batch: DataFrame, batch_id: int) -> int:
         b = alerts.breaches(batch, self.areas, self.s.cfg).persist()
         try:
@@ -195,6 +196,5 @@ class Monitor:
         return _start(w, self.s.trigger)
 
     def points_store(self) -> DataFrame:
-        """The upserted points store: per key, the latest arrival, then the largest batch."""
-        log = self.spark.read.parquet(self.path("points")).withColumn("batch_id", F.col("batch_id").cast("long"))
-        return pt.latest_per_point(log).select(*pt.POINT_COLUMNS)
+        """The upserted points."""
+        return self.table.read().select(*pt.POINT_COLUMNS)

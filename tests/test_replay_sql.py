@@ -15,6 +15,7 @@ CASES = [
     (replay.watermarked_minute_averages, q.WATERMARKED_MINUTE_AVERAGES_SQL),
     (replay.watermark_dropped_rows, q.WATERMARK_DROPPED_ROWS_SQL),
     (replay.upsert_points_changelog, q.UPSERT_POINTS_CHANGELOG_SQL),
+    (replay.points_retention, q.POINTS_RETENTION_SQL),
     (replay.digest_throttle_schedule, q.DIGEST_THROTTLE_SCHEDULE_SQL),
     (replay.digest_retry_ledger, q.DIGEST_RETRY_LEDGER_SQL),
     (replay.latest_breach_per_location, q.LATEST_BREACH_PER_LOCATION_SQL),
