@@ -4,9 +4,7 @@ A live deployment reads the bus with the Kafka source
 (`readStream.format("kafka")`, topic subscription, `startingOffsets`
 earliest); that connector is optional, so the jobs also read archived
 records from a landing folder with the file source. Each
-(topic, partition, offset) is processed once, however late it lands. The state
-of that deduplication grows with the records; for a very large archive, remove
-the copies in a batch job first and read with `dedupe=False`.
+(topic, partition, offset) is processed once, however late it lands.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.sources.tables import stream_table
+from airstream.streaming.offsets import each_offset_once
 
 
 def kafka_records(spark: SparkSession, servers: str, cfg: AqiConfig = DEFAULT_CONFIG,
@@ -73,4 +72,4 @@ def landed_records(spark: SparkSession, landing_dir: str, cfg: AqiConfig = DEFAU
         recs = from_positions(recs, positions)
     if not dedupe:
         return recs
-    return recs.dropDuplicates(["topic", "partition", "offset"])
+    return each_offset_once(recs)
