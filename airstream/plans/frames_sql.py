@@ -190,3 +190,16 @@ FROM s GROUP BY location, minute
 STREAM_DEDUPE_MESSAGES_SQL = """
 SELECT topic, payload, min(received_s) AS first_received_s, count(*) AS copies FROM sensor_messages GROUP BY ALL
 """
+
+SINGLE_COUNT_MINUTES_SQL = f"""
+WITH m AS (SELECT *, 0.4 * pm2_5 + 0.4 * pm10 + 0.2 * no2 AS aqi FROM ({PARSE_SENSOR_MESSAGES_SQL})
+           WHERE regexp_full_match(topic, 'airquality/sensor/[^/]*') AND pm2_5 IS NOT NULL AND pm10 IS NOT NULL AND no2 IS NOT NULL
+             AND epoch_s IS NOT NULL),
+g AS (SELECT *, epoch_s - lag(epoch_s) OVER w <= 5 AS copy FROM m
+      WINDOW w AS (PARTITION BY topic, device_id, location, pm2_5, pm10, no2, co2, temperature, humidity ORDER BY epoch_s)),
+r AS (SELECT *, max(CASE WHEN copy THEN NULL ELSE epoch_s END) OVER w AS start_s FROM g
+      WINDOW w AS (PARTITION BY topic, device_id, location, pm2_5, pm10, no2, co2, temperature, humidity ORDER BY epoch_s))
+SELECT location, start_s - ((start_s % 60) + 60) % 60 AS minute, count(*) FILTER (WHERE copy IS NOT TRUE) AS readings, count(*) AS messages,
+       avg(aqi) FILTER (WHERE copy IS NOT TRUE) AS aqi_avg, avg(aqi) AS message_aqi_avg
+FROM r GROUP BY ALL
+"""
