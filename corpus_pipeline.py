@@ -27,10 +27,15 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of similar texts."""
-    groups = similar_groups(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document, that with the smallest id, of each group of similar texts; repeated rows stay once."""
+    folder = run_dir(spark, "near-duplicates")
+    groups = written(similar_groups(docs), f"{folder}/groups")
+    # The few ids to drop or to look at again are found first, so that Spark knows how small they are.
+    others = written(groups.filter("doc_id != component_id").select("doc_id").distinct(), f"{folder}/others")
+    repeated = written(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), f"{folder}/repeated")
+    first = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    again = docs["doc_id"].eqNullSafe(repeated["doc_id"])
+    return first.join(repeated, again, "left_anti").unionByName(first.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
