@@ -30,6 +30,8 @@ from airstream.session import ship_package, table_path
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KEPT_PIECES = 20_000  # distinct short pieces that a task remembers, besides whole stretches
 KEPT_PREFIXES = 300_000  # prefixes of short pieces that a task remembers before it starts afresh
+KEPT_PAIRS = 500_000  # pairs of neighbours of which a task remembers whether merging keeps them apart
+IDS_AT_ONCE = 1 << 20  # ids that are decoded together
 SHORT = 32  # characters of a short piece
 
 
@@ -69,7 +71,7 @@ class Vocabulary:
         if known is None:
             before, token = self.tokens.get(left, b""), self.tokens[right]
             known = self.merge(before + token) == ([before, token] if before else [token])
-            if len(self.apart_memo) < 4_000_000:
+            if len(self.apart_memo) < KEPT_PAIRS:
                 self.apart_memo[left, right] = known
         return known
 
@@ -182,7 +184,7 @@ def text_encoder(ranks: bytes) -> TextEncoder:
 def token_bytes(ranks: bytes) -> pa.Array:
     """The bytes of each token id, all that decoding needs."""
     tokens = {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in ranks.splitlines() if line.strip())}
-    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+    return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
 
 
 def encode(text: str | Column, spark: SparkSession, ranks: bytes) -> Column:
@@ -206,14 +208,42 @@ def decode(ids: str | Column, spark: SparkSession, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def text(rows: pa.Array) -> pa.Array:
-        tokens = token_bytes(shared.value).take(rows.flatten())
         ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), b"")
-        return pc.if_else(rows.is_valid(), joined, pa.scalar(None, pa.binary()))
+        return pc.if_else(rows.is_valid(), decoded(rows.flatten(), ends, token_bytes(shared.value)), pa.scalar(None, pa.large_binary())).cast(pa.binary())
 
     return text(ids)
 
 
+def decoded(ids: pa.Array, ends: np.ndarray, tokens: pa.Array) -> pa.Array:
+    """The bytes of several texts whose ids follow each other; `ends` says where each ends, after a 0."""
+    parts, low = [pa.array([], pa.large_binary())], 0
+    while low < len(ends) - 1:
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] + IDS_AT_ONCE, side="right")) - 1)
+        taken = tokens.take(ids[ends[low]:ends[high]])
+        # The tokens' bytes lie side by side, so a text is a stretch of them.
+        _, places, data = taken.buffers()
+        at = np.frombuffer(places, np.int64, len(taken) + 1)[ends[low:high + 1] - ends[low]] if len(taken) else np.zeros(high - low + 1, np.int64)
+        parts.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(at), data or pa.py_buffer(b"")]))
+        low = high
+    return pa.concat_arrays(parts)
+
+
+def encode_and_decode(text: str | Column, spark: SparkSession, ranks: bytes) -> Column:
+    """A text's token ids and the bytes they stand for, (ids, bytes), made in one pass of one Python worker."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("ids array<int>, bytes binary")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = text_encoder(shared.value)
+        found, ends = token_ids(texts, encoder.encode_stretches, encoder.stretches)
+        ids = pa.array(found)
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        return pa.StructArray.from_arrays([lists, decoded(ids, ends, token_bytes(shared.value)).cast(pa.binary())], ["ids", "bytes"])
+
+    return both(text)
+
+
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Encode and decode every text of `docs` (doc_id, text) and digest both results.
 
@@ -223,10 +253,10 @@ def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """
     spark = docs.sparkSession
     # The explode of one element keeps the optimizer from copying the encoding into each column that reads it.
-    coded = docs.select("doc_id", F.explode(F.array(encode("text", spark, ranks))).alias("ids"))
+    coded = docs.select("doc_id", F.explode(F.array(encode_and_decode("text", spark, ranks))).alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                        F.sha2(decode("ids", spark, ranks), 256).alias("decoded_sha256"))
+                        F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:

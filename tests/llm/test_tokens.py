@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from airstream.llm import stretches
-from airstream.llm.byte_bpe import read_ranks, token_digests
+from airstream.llm.byte_bpe import decode, encode, read_ranks, token_digests
 from airstream.llm.key_index import NOT_FOUND, KeyIndex
 from airstream.llm.token_files import END_ID, library_encoder, read_documents, write_corpus
 
@@ -66,3 +66,7 @@ def test_digests_of_repeated_rows_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "twice"), (1, "twice"), (None, "no id")], "doc_id long, text string")
     assert len(set(token_digests(docs, ranks).collect())) == 2 and token_digests(docs, ranks).count() == 3
     assert token_digests(docs.limit(0), ranks).count() == 0
+    texts = ["", "é twice", None, "a b" * 700_000]
+    coded = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", encode("text", spark, ranks).alias("ids"))
+    back = {r.i: r.b for r in coded.select("i", decode("ids", spark, ranks).alias("b")).collect()}
+    assert [bytes(back[i]).decode() for i in range(4)] == [t or "" for t in texts]
