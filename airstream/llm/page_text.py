@@ -42,6 +42,10 @@ NO_ARTICLE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|promo|r
 # Names that tell what stands beside the text, as in "content with-sidebar".
 LAYOUT = re.compile(r"\S*(?<![^\s_-])(?:with|without|has|no)[_-]\S*", re.I)
 
+# What blog software writes on a post: its topics, and whether it takes comments.
+TOPIC = re.compile(r"(?<!\S)(?:(?:category|tag)-\S+|\S+-(?:open|closed))(?!\S)", re.I)
+POST = re.compile(r"(?<!\S)(?:post|hentry|type-post)(?!\S)", re.I)
+
 
 @dataclass
 class Line:
@@ -58,6 +62,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.no_text = NO_TEXT - {"form"} if forms else NO_TEXT
         self.open: list[tuple[str, int, bool, bool]] = []  # tag, region, whether its text counts, whether an article in it does
+        self.links = 0  # open <a> tags
         self.lines = [Line(0)]
         self.around, self.articles = [0], set()  # the region around each region; those of articles
         self.spare: set[int] = set()  # articles in marked wrappers, which give way to longer ones elsewhere
@@ -65,6 +70,10 @@ class PageReader(HTMLParser):
     def now(self) -> tuple[int, bool, bool]:
         return self.open[-1][1:] if self.open else (0, True, True)
 
+    def close_from(self, at: int) -> None:
+        self.links -= sum(name == "a" for name, *_ in self.open[at:])
+        del self.open[at:]
+
     def new_line(self) -> None:
         self.lines.append(Line(self.now()[0]))
 
@@ -73,19 +82,21 @@ class PageReader(HTMLParser):
             ends = CLOSED_BY_NEXT.get(tag, {"p"})
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at][0] in ends:
-                    del self.open[at:]
+                    self.close_from(at)
                     break
                 if self.open[at][0] in BLOCKS:
                     break
         region, counts, welcome = self.now()
         names = LAYOUT.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
+        if tag in ("article", "main") or POST.search(names):
+            names = TOPIC.sub("", names)
         spare = False
         article = region in self.articles
         if tag in ("article", "main") and not OTHER.search(names):
             # An article starts afresh even in a form or a marked wrapper, or if a menu before it was never closed.
             spare = not counts and any(name == "form" or not own and name in ("div", "section") for name, _, own, _ in self.open)
             counts = counts or welcome
-        elif tag in self.no_text or tag == "header" and not article or tag not in ("html", "body") and OTHER.search(names):
+        elif tag in self.no_text or tag == "header" and not article or tag not in ("html", "body", "h1") and OTHER.search(names):
             counts = False
             welcome = welcome and tag not in ("aside", "dialog") and not (tag in ("div", "section", "article") and NO_ARTICLE.search(names))
         if tag in REGIONS and (spare or not article):
@@ -97,6 +108,7 @@ class PageReader(HTMLParser):
                     self.spare.add(region)
         if tag not in VOID:
             self.open.append((tag, region, counts, welcome))
+            self.links += tag == "a"
         if tag in BLOCKS:
             self.new_line()
         self.lines[-1].tags += 1
@@ -107,7 +119,7 @@ class PageReader(HTMLParser):
         self.lines[-1].tags += 1
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                del self.open[at:]
+                self.close_from(at)
                 break
             if tag not in BLOCKS and self.open[at][0] in BLOCKS:
                 break
@@ -117,7 +129,7 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.now()[1]:
             self.lines[-1].parts.append(data)
-            if any(name == "a" for name, *_ in self.open):
+            if self.links:
                 self.lines[-1].linked += len(data.strip())
 
 
