@@ -6,13 +6,9 @@ was sent yet or at least `digest_interval_s` of batch clock passed since
 the last successful send. A failed delivery keeps both the buffer and the
 clock, so the next tick retries with whatever is pending then.
 
-Each send time depends on the previous one, so the schedule is a fold
-over ticks in order. The fold runs over one row per tick (a count of the
-breaches added at that batch), which is bounded by the number of
-micro-batches in the time span, not by the number of readings, sensors
-or breaches. Everything that grows with the data (breach logs, latest
-breach per location, rendered rows, outbox) is computed with joins and
-grouped aggregates keyed by digest.
+Each send time depends on the previous one; `schedule` finds them all by joins. What
+grows with the data (breach logs, latest breach per location, rendered rows,
+outbox) is computed with joins and grouped aggregates keyed by digest.
 """
 
 from __future__ import annotations
@@ -22,9 +18,8 @@ from pyspark.sql import functions as F
 
 from airstream.config import AqiConfig, DEFAULT_CONFIG
 from airstream.functions.text import format_utc, html_escape
-
-ATTEMPT_TYPE = ("ARRAY<STRUCT<batch_id: BIGINT, sent_s: BIGINT, first_batch_id: BIGINT, breaches: BIGINT, "
-                "delivered: BOOLEAN, digest_id: BIGINT, after_batch_id: BIGINT>>")
+from airstream.operators import schedule
+from airstream.operators.ranking import global_positions
 
 
 def ticks(changelog: DataFrame, breach_log: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -37,37 +32,15 @@ def ticks(changelog: DataFrame, breach_log: DataFrame, cfg: AqiConfig = DEFAULT_
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
-def _fold_sql(interval_s: int, fail_mod: int | None) -> str:
-    fails = f"(t.batch_id % {int(fail_mod)} = 0)" if fail_mod else "false"
-    pending = "(acc.pending + t.n)"
-    first = "(CASE WHEN acc.pending = 0 AND t.n > 0 THEN t.batch_id ELSE acc.first END)"
-    due = f"({pending} > 0 AND (acc.last_clock IS NULL OR t.clock - acc.last_clock >= {int(interval_s)}))"
-    ok = f"({due} AND NOT {fails})"
-    attempt = (f"named_struct('batch_id', t.batch_id, 'sent_s', t.clock, 'first_batch_id', {first}, "
-               f"'breaches', {pending}, 'delivered', {ok}, "
-               f"'digest_id', CASE WHEN {ok} THEN acc.delivered + 1 END, 'after_batch_id', acc.last_batch)")
-    return f"""aggregate(ticks,
-      named_struct('last_clock', CAST(NULL AS BIGINT), 'last_batch', CAST(NULL AS BIGINT),
-                   'pending', CAST(0 AS BIGINT), 'first', CAST(NULL AS BIGINT),
-                   'delivered', CAST(0 AS BIGINT), 'out', CAST(array() AS {ATTEMPT_TYPE})),
-      (acc, t) -> named_struct(
-        'last_clock', CASE WHEN {ok} THEN t.clock ELSE acc.last_clock END,
-        'last_batch', CASE WHEN {ok} THEN t.batch_id ELSE acc.last_batch END,
-        'pending', CASE WHEN {ok} THEN CAST(0 AS BIGINT) ELSE {pending} END,
-        'first', CASE WHEN {ok} THEN CAST(NULL AS BIGINT) ELSE {first} END,
-        'delivered', acc.delivered + CASE WHEN {ok} THEN 1 ELSE 0 END,
-        'out', CASE WHEN {due} THEN concat(acc.out, array({attempt})) ELSE acc.out END),
-      acc -> acc.out)"""
-
-
 def attempts(tick_rows: DataFrame, cfg: AqiConfig = DEFAULT_CONFIG, fail_mod: int | None = None) -> DataFrame:
-    """Every digest attempt in order: attempt_id, batch_id, sent_s, delivered,
+    """Every digest attempt: attempt_id (in order), batch_id, sent_s, delivered,
     breaches pending, first_batch_id, digest_id (NULL when failed) and the
-    batch of the previous delivery (`after_batch_id`)."""
-    folded = (tick_rows.agg(F.array_sort(F.collect_list(F.struct("batch_id", "clock", "n"))).alias("ticks"))
-              .select(F.expr(_fold_sql(cfg.digest_interval_s, fail_mod)).alias("out")))
-    exploded = folded.select(F.posexplode("out").alias("pos", "a"))
-    return exploded.select((F.col("pos") + 1).cast("long").alias("attempt_id"), "a.*")
+    batch of the previous delivery (`after_batch_id`). Attempts at batches that `fail_mod` divides fail."""
+    delivers = F.col("batch_id") % F.lit(fail_mod) != 0 if fail_mod else F.lit(True)
+    tried = schedule.attempts(tick_rows.withColumns({"interval_s": F.lit(cfg.digest_interval_s).cast("long"), "delivers": delivers}))
+    if not fail_mod:
+        return tried.withColumn("attempt_id", F.col("digest_id"))
+    return global_positions(tried, [F.col("batch_id")], "attempt_id")
 
 
 def sends(attempt_rows: DataFrame) -> DataFrame:
