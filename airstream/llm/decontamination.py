@@ -51,7 +51,9 @@ def short_places(text: str, items: dict[str, list[int]]) -> Iterator[tuple[int,
 
 
 def gram_hashes(chars: np.ndarray) -> np.ndarray:
-    """Hash of the q-gram at every place (at most CHUNK characters)."""
+    """Hash of the q-gram at every place."""
+    if len(chars) > CHUNK:
+        return np.concatenate([gram_hashes(chars[at:at + WINDOW + Q - 1]) for at in range(0, len(chars) - Q + 1, WINDOW)])
     n = len(chars) - Q + 1
     if n <= 0:
         return np.zeros(0, U)
@@ -60,12 +62,24 @@ def gram_hashes(chars: np.ndarray) -> np.ndarray:
     return mix((sums[Q:] - sums[:n]) * INVERSE[:n])
 
 
+def exact_place(item: np.ndarray, region: np.ndarray) -> int:
+    """First place of `item` in `region`, or -1."""
+    inside, wanted, at = region.tobytes(), item.tobytes(), 0
+    while (at := inside.find(wanted, at)) % region.itemsize and at >= 0:
+        at += 1
+    return at // region.itemsize
+
+
 def fewest_edits(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
     """Edits that turn `item` into its best substring of `region`, and where that starts and ends.
 
     The table runs over the diagonals of the region only, one numpy row for each
     character of the item. An entry is edits * width + the diagonal it started on.
+    An exact copy is found without it.
     """
+    same = exact_place(item, region)
+    if same >= 0:
+        return 0, same, same + len(item)
     width = len(region) - len(item) + 1
     step = np.arange(width) * width
     cost = np.arange(width)
@@ -164,24 +178,25 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
 def leaks_in(text: str | Column, benchmark: DataFrame) -> Column:
     """Benchmark items found in a text, as an array of structs; empty for null and clean texts.
 
-    A block of the benchmark is broadcast at a time, so the benchmark may grow.
+    All blocks of the benchmark are searched together, so a Python worker holds them all;
+    `contaminated_passages` takes one at a time.
     """
-    spark = benchmark.sparkSession
-    ship_package(spark)
+    columns = [block_leaks(text, block, benchmark.sparkSession) for block in benchmark_blocks(benchmark)]
+    none = F.from_json(F.lit("[]"), f"array<struct<{LEAK}>>".replace(" ", ":").replace(",:", ","))
+    return reduce(F.concat, columns) if columns else none
 
-    def search(block: Benchmark) -> Column:
-        shared = spark.sparkContext.broadcast(block)
 
-        @F.arrow_udf(f"array<struct<{LEAK.replace(' ', ':').replace(',:', ',')}>>")
-        def found(texts: pa.Array) -> pa.Array:
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())]))
-            return pa.array([shared.value.leaks(x.as_py()) for x in texts], kind)
+def block_leaks(text: str | Column, block: Benchmark, spark: SparkSession) -> Column:
+    """Items of one benchmark block found in a text."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(block)
 
-        return found(text)
+    @F.arrow_udf(f"array<struct<{LEAK.replace(' ', ':').replace(',:', ',')}>>")
+    def found(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())]))
+        return pa.array([shared.value.leaks(x.as_py()) for x in texts], kind)
 
-    columns = [search(block) for block in benchmark_blocks(benchmark)]
-    none = F.from_json(F.lit("[]"), f"array<struct<{LEAK}>>".replace(" ", ":").replace(",:", ","))
-    return reduce(F.concat, columns) if columns else none
+    return found(text)
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -190,10 +205,12 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, item_id, start, end and edits; places count characters of the
     lower-cased text with single spaces, and an item that occurs several times is
     reported where it needs fewest edits. Clean documents have no row, repeated rows
-    repeat theirs; other columns are ignored.
+    repeat theirs; other columns are ignored. Each block of the benchmark is searched for in tasks of
+    its own, so a Python worker holds one block, however large the benchmark.
     """
-    return (docs.select("doc_id", F.explode(leaks_in("text", benchmark)).alias("leak"))
-            .select("doc_id", "leak.*"))
+    search = lambda leaks: docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+    found = [search(block_leaks("text", block, docs.sparkSession)) for block in benchmark_blocks(benchmark)]
+    return reduce(DataFrame.unionAll, found) if found else search(leaks_in("text", benchmark))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

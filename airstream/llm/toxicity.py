@@ -53,9 +53,12 @@ class Toxicity:
         return 1 / (1 + np.exp(-np.clip(margins, -35, 35)))
 
 
-def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 2.0, beta: float = 1.0, l1: float = 5.0,
+def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 4.0, beta: float = 1.0, l1: float = 12.0,
              l2: float = 1.0, epochs: int = 5) -> Toxicity:
-    """FTRL-proximal over rows of distinct feature places; the bias has no penalty."""
+    """FTRL-proximal over rows of distinct feature places; the bias has no penalty.
+
+    The default settings have the least `validated_loss` over the training folds.
+    """
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     bias = 1 << BITS
     l1s = np.full(len(z), l1)
@@ -74,6 +77,19 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 2.0, bet
     return Toxicity(places, w[places], float(w[-1]))
 
 
+def validated_loss(rows: list[np.ndarray], labels: np.ndarray, folds: np.ndarray, **settings: float) -> float:
+    """Mean log loss of `fit_ftrl` with these settings, each fold scored by a model of the others."""
+    loss, dense = 0.0, np.zeros(1 << BITS, dtype=np.float32)
+    for fold in np.unique(folds):
+        learn, judge = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
+        model = fit_ftrl([rows[i] for i in learn], labels[learn], **settings)
+        dense[model.places] = model.weights
+        margins = np.array([model.score(rows[i], dense) for i in judge])
+        loss += float(np.logaddexp(0, np.where(labels[judge] == 1, -margins, margins)).sum())
+        dense[model.places] = 0
+    return loss / len(rows)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Toxicity:
     """Fit on at most `most` labelled documents outside the held-out fold."""
     ship_package(docs.sparkSession)
