@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the micro-batch replay and digests.
 
 The throttle is stated as a recursive CTE that walks the ticks one by one,
-independently of the job's array fold.
+independently of the job's joins.
 """
 
 from airstream.plans.bus_sql import MINUTE_POINTS_SQL, MINUTE_UPDATE_CHANGELOG_SQL, SCORED_SQL
