@@ -174,10 +174,15 @@ class TextEncoder(dict):
         return [np.array(self.encode(x.decode()), dtype=np.int32).tobytes() for x in stretches]
 
 
-@lru_cache(maxsize=2)
-def text_encoder(ranks: bytes) -> TextEncoder:
-    """One encoder for each vocabulary in a Python worker."""
-    return TextEncoder(Vocabulary(ranks))
+def encoded(batches: Iterator[pa.Array], ranks: bytes) -> Iterator[pa.ListArray]:
+    """Token ids of each batch of texts.
+
+    What the encoder remembers goes with the task, so that a Python worker has its memory back for other work.
+    """
+    encoder = TextEncoder(Vocabulary(ranks))
+    for texts in batches:
+        found, ends = token_ids(texts, encoder.encode_stretches, encoder.stretches)
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
 
 
 @lru_cache(maxsize=2)
@@ -193,10 +198,8 @@ def encode(text: str | Column, spark: SparkSession, ranks: bytes) -> Column:
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = text_encoder(shared.value)
-        found, ends = token_ids(texts, encoder.encode_stretches, encoder.stretches)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from encoded(batches, shared.value)
 
     return ids(text)
 
@@ -234,12 +237,10 @@ def encode_and_decode(text: str | Column, spark: SparkSession, ranks: bytes) ->
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("ids array<int>, bytes binary")
-    def both(texts: pa.Array) -> pa.Array:
-        encoder = text_encoder(shared.value)
-        found, ends = token_ids(texts, encoder.encode_stretches, encoder.stretches)
-        ids = pa.array(found)
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
-        return pa.StructArray.from_arrays([lists, decoded(ids, ends, token_bytes(shared.value)).cast(pa.binary())], ["ids", "bytes"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in encoded(batches, shared.value):
+            text = decoded(lists.values, lists.offsets.to_numpy(), token_bytes(shared.value)).cast(pa.binary())
+            yield pa.StructArray.from_arrays([lists, text], ["ids", "bytes"])
 
     return both(text)
 

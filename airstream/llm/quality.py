@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airstream.llm import boosted_trees
 from airstream.llm.labelled import held_out, training_texts
-from airstream.llm.textbytes import LINE_BREAK, buffers, word_hashes
+from airstream.llm.textbytes import LINE_BREAK, buffers, small_batches, word_hashes
 from airstream.session import ship_package, table_path
 
 TRAINING_ROWS = 8000
@@ -34,7 +34,15 @@ def repetition(hashes: np.ndarray) -> tuple[float, float, float]:
 
 
 def statistics(texts: pa.Array) -> np.ndarray:
-    """One row of features for each text; all zero for a null or an empty one."""
+    """One row of features for each text; all zero for a null or an empty one.
+
+    A few MB of text are looked at together, so memory does not grow with the batch.
+    """
+    parts = small_batches([pa.record_batch([texts], ["text"])], 0)
+    return np.concatenate([np.zeros((0, len(KINDS) + 11)), *(part_statistics(part.column(0)) for part in parts)])
+
+
+def part_statistics(texts: pa.Array) -> np.ndarray:
     data, offsets = buffers(texts)
     words, word_at = word_hashes(data, offsets)
     lines, line_at = word_hashes(data, offsets, LINE_BREAK)

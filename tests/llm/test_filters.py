@@ -1,15 +1,17 @@
 """URL filter, quality, toxicity and licence scan on small tables, odd rows included."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from airstream.llm import boosted_trees
 from airstream.llm.licences import scan_licences
-from airstream.llm.quality import document_quality, score_quality
+from airstream.llm.quality import document_quality, score_quality, statistics
 from airstream.llm.toxicity import document_toxicity, score_toxicity
 from airstream.llm.url_filter import judge, seed_urls, train
 
@@ -84,3 +86,14 @@ def test_notices_of_the_gnu_licences_are_told_apart(spark):
              "LGPL-3.0": ("library", "Lesser General", "3"), "AGPL-3.0": ("program", "Affero General", "3")}
     docs = spark.createDataFrame([(i, notice.format(*parts)) for i, parts in enumerate(kinds.values())], "doc_id long, text string")
     assert [r.licence for r in scan_licences(docs).orderBy("doc_id").collect()] == list(kinds)
+
+
+def test_memory_of_text_statistics_does_not_grow_with_the_batch():
+    texts = pa.array([f"{i} " + "so it is " * 60_000 for i in range(100)] + [None, ""])
+    tracemalloc.start()
+    rows = statistics(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    assert np.array_equal(rows, np.concatenate([statistics(texts[i:i + 1]) for i in range(len(texts))]))
+    assert statistics(texts[:0]).shape == (0, rows.shape[1])

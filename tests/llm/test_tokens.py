@@ -1,5 +1,6 @@
 """Token files, their key index and encoding by distinct stretches, against the libraries."""
 
+import gc
 import os
 import random
 
@@ -7,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airstream.llm import stretches
-from airstream.llm.byte_bpe import decode, encode, read_ranks, token_digests
+from airstream.llm.byte_bpe import TextEncoder, decode, encode, read_ranks, token_digests
 from airstream.llm.key_index import NOT_FOUND, KeyIndex
 from airstream.llm.token_files import END_ID, library_encoder, read_documents, write_corpus
 
@@ -70,3 +72,11 @@ def test_digests_of_repeated_rows_and_an_empty_table(spark):
     coded = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", encode("text", spark, ranks).alias("ids"))
     back = {r.i: r.b for r in coded.select("i", decode("ids", spark, ranks).alias("b")).collect()}
     assert [bytes(back[i]).decode() for i in range(4)] == [t or "" for t in texts]
+
+
+def test_workers_keep_no_encoder_after_a_task(spark):
+    ranks = read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    texts = spark.range(0, 40, 1, 4).select(F.concat(F.lit("text "), "id").alias("text"))
+    assert texts.select(F.sum(F.size(encode("text", spark, ranks)))).first()[0] > 40
+    kept = F.udf(lambda _: sum(isinstance(x, TextEncoder) for x in gc.get_objects()), "int")
+    assert spark.range(0, 4, 1, 4).select(F.max(kept("id"))).first()[0] == 0
