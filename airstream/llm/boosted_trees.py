@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+ROWS_AT_ONCE = 1000  # rows that walk the trees together, which bounds memory
+
 
 @dataclass
 class Forest:
@@ -20,6 +22,8 @@ class Forest:
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """Probability of label 1 for each row of features."""
+        if len(rows) > ROWS_AT_ONCE:
+            return np.concatenate([self.scores(rows[at:at + ROWS_AT_ONCE]) for at in range(0, len(rows), ROWS_AT_ONCE)])
         trees = np.arange(len(self.feature))[None, :]
         node = np.zeros((len(rows), len(self.feature)), dtype=np.int64)
         at = np.arange(len(rows))[:, None]

@@ -23,13 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstream.llm.stretches import token_ids
+from airstream.llm.textbytes import small_batches
 from airstream.session import ship_package, table_path
 
 # Pieces that are encoded separately: English contractions, letters, numbers,
 # other characters (each with a leading space) and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KEPT_PIECES = 20_000  # distinct short pieces that a task remembers, besides whole stretches
-KEPT_PREFIXES = 300_000  # prefixes of short pieces that a task remembers before it starts afresh
+KEPT_PREFIXES = 100_000  # prefixes of short pieces that a task remembers before it starts afresh
 KEPT_PAIRS = 500_000  # pairs of neighbours of which a task remembers whether merging keeps them apart
 IDS_AT_ONCE = 1 << 20  # ids that are decoded together
 SHORT = 32  # characters of a short piece
@@ -175,14 +176,17 @@ class TextEncoder(dict):
 
 
 def encoded(batches: Iterator[pa.Array], ranks: bytes) -> Iterator[pa.ListArray]:
-    """Token ids of each batch of texts.
+    """Token ids of all texts in order, a few MB of text at a time, however large the batches are.
 
-    What the encoder remembers goes with the task, so that a Python worker has its memory back for other work.
+    What the encoder remembers goes with the task, and so do Arrow's free buffers: a Python
+    worker has its memory back for other work.
     """
     encoder = TextEncoder(Vocabulary(ranks))
-    for texts in batches:
-        found, ends = token_ids(texts, encoder.encode_stretches, encoder.stretches)
+    for part in small_batches((pa.record_batch([texts], ["text"]) for texts in batches), 0):
+        found, ends = token_ids(part.column(0), encoder.encode_stretches, encoder.stretches)
         yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
+        del found, ends
+    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)

@@ -16,8 +16,8 @@ import pyarrow as pa
 
 from airstream.llm.textbytes import WHITE_SPACE, buffers
 
-AT_ONCE = 8 << 20        # bytes of text that are looked at together
-REMEMBERED = 900_000     # distinct stretches that a task remembers before it starts afresh
+AT_ONCE = 2 << 20        # bytes of text that are looked at together
+REMEMBERED = 250_000     # distinct stretches that a task remembers before it starts afresh
 REMEMBERED_BYTES = 64    # longer stretches are not remembered
 
 # 1 white space, 2 punctuation, 3 letters and digits, all in ASCII; 0 everything else.

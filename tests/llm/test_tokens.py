@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airstream.llm import stretches
-from airstream.llm.byte_bpe import TextEncoder, decode, encode, read_ranks, token_digests
+from airstream.llm.byte_bpe import TextEncoder, decode, encode, encoded, read_ranks, token_digests
 from airstream.llm.key_index import NOT_FOUND, KeyIndex
 from airstream.llm.token_files import END_ID, library_encoder, read_documents, write_corpus
 
@@ -80,3 +80,13 @@ def test_workers_keep_no_encoder_after_a_task(spark):
     assert texts.select(F.sum(F.size(encode("text", spark, ranks)))).first()[0] > 40
     kept = F.udf(lambda _: sum(isinstance(x, TextEncoder) for x in gc.get_objects()), "int")
     assert spark.range(0, 4, 1, 4).select(F.max(kept("id"))).first()[0] == 0
+
+
+def test_a_large_batch_is_encoded_in_parts():
+    ranks = read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    texts = ["a few words " * 100_000, None, "", "more of them " * 100_000] * 6
+    parts = list(encoded(iter([pa.array(texts)]), ranks))
+    # Memory goes with the longest part, not with the batch.
+    assert max(len(part.values) for part in parts) < sum(len(part.values) for part in parts) / 1.5
+    want = {t: WHOLE.encode(t or "", add_special_tokens=False).ids for t in texts[:4]}
+    assert [ids for part in parts for ids in part.to_pylist()] == [want[t] for t in texts]
