@@ -61,7 +61,8 @@ def landed_records(spark: SparkSession, landing_dir: str, cfg: AqiConfig = DEFAU
                    dedupe: bool = True, positions: DataFrame | None = None) -> DataFrame:
     """Archived bus records of the readings topic as a stream.
 
-    With `dedupe`, each offset is kept once and none is too late. A job that
+    With `dedupe`, each offset is kept once and none is too late; the columns are then
+    partition, offset, timestamp and value. A job that
     aggregates behind an event-time watermark reads with `dedupe=False` and
     removes copies behind that watermark instead. `positions` are those of
     `start_positions`; without them the whole topic is read.

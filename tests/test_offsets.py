@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from airstream.config import DEFAULT_CONFIG
 from airstream.streaming import jobs
 from airstream.streaming.offsets import merged, unseen
 from airstream.streaming.sources import landed_records
@@ -36,3 +37,19 @@ def test_copies_are_dropped_across_files_and_restarts(spark, out_dir):
         jobs.scan_records(landed_records(spark, landing, glob="part-*.parquet"), out_dir)
     got = spark.read.parquet(os.path.join(out_dir, "records"))
     assert sorted(r.offset for r in got.collect()) == [0, 3, 4, 65_534, 65_535, 65_536, 65_537]
+
+
+def test_only_needed_columns_pass_the_state_and_times_keep_their_microseconds(spark, out_dir):
+    landing = f"{out_dir}/landing"
+    times = ["2024-01-01 00:00:00.000001", "1969-12-31 23:59:59.999999"]
+    rows = spark.createDataFrame([(bytes([i]), DEFAULT_CONFIG.readings_topic, 0, i, t) for i, t in enumerate(times)] * 2,
+                                 "value binary, topic string, partition int, offset long, at string")
+    archive = rows.select(F.lit(None).cast("binary").alias("key"), "value", "topic", "partition", "offset",
+                          F.col("at").cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
+    archive.write.parquet(landing)
+    records = landed_records(spark, landing, glob="part-*.parquet")
+    assert records.columns == ["partition", "offset", "timestamp", "value"]
+    jobs.scan_records(records, out_dir)
+    got = spark.read.parquet(f"{out_dir}/records").select("offset", F.unix_micros("timestamp").alias("t")).collect()
+    want = archive.distinct().select("offset", F.unix_micros("timestamp").alias("t")).collect()
+    assert sorted(got) == sorted(want) and len(got) == 2
